@@ -8,6 +8,7 @@ never guessed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,12 +52,16 @@ def build_session(master: str = "local[*]", app_name: str = "paddock",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a cluster job must not fall back to a
-    machine-local folder.
+    A session running in local mode with no such setting gets a fresh folder
+    of its own (there is no cluster to share with). Any other session without
+    it raises: a cluster job must not fall back to a machine-local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="paddock-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
     if spark.sparkContext.getCheckpointDir() is None:
