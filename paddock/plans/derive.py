@@ -224,7 +224,9 @@ final_run AS (
 SELECT arg_min(race_year, file_date) AS race_year, arg_min(team_name, file_date) AS team_name,
        driver_id, arg_min(driver_name, file_date) AS driver_name, race_id,
        arg_max(position, file_date) AS position, arg_max(points, file_date) AS points,
-       arg_max(calculated_points, file_date) AS calculated_points
+       arg_max(calculated_points, file_date) AS calculated_points,
+       strptime(min(file_date), '%Y-%m-%d') AS created_date,
+       CASE WHEN count(*) > 1 THEN strptime(max(file_date), '%Y-%m-%d') END AS updated_date
 FROM final_run GROUP BY driver_id, race_id
 """
 
@@ -248,7 +250,10 @@ enriched AS (
     JOIN drivers d ON d.driverId = r.driverId AND d.file_date = r.file_date
     JOIN constructors c ON c.constructorId = r.constructorId AND c.file_date = r.file_date
 )
-SELECT * EXCLUDE (rn) FROM (
+SELECT race_id, race_year, race_name, race_date, circuit_location, driver_id, driver_number,
+       driver_name, driver_nationality, team, grid, fastest_lap, race_time, points, position,
+       file_date, strptime(file_date, '%Y-%m-%d') AS created_date
+FROM (
     SELECT *, row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC) AS rn
     FROM enriched) WHERE rn = 1
 """
