@@ -172,3 +172,23 @@ def delete_rows(store: TableStore, table: str, predicate, partition_by: str | No
     """Delete rows matching ``predicate`` (NULL keeps the row); partitions left
     empty disappear because the table is rewritten whole."""
     store.rewrite(delete_where(store.read(table), predicate), table, partition_by)
+
+
+def replace_race_partitions(store: TableStore, raw_root: str, file_date: str, data_source: str,
+                            clock: _dt.datetime | None = None, table: str = "results") -> None:
+    """Store a batch of results by replacing whole races instead of rows.
+
+    Every stored row of a race the batch names is replaced by the batch's
+    rows for it; races the batch does not name keep their rows. Races are
+    grouped into storage partitions (race blocks), so the touched blocks are
+    rewritten without the replaced races' old rows. Creates the table when
+    absent.
+    """
+    rows = processed_rows(store.spark, raw_root, "results", file_date, data_source, clock)
+    if not store.exists(table):
+        store.overwrite(rows, table, RACE_BLOCK)
+        return
+    blocks = rows.select(RACE_BLOCK).distinct()
+    kept = (store.read(table).join(blocks, RACE_BLOCK, "left_semi")
+            .join(rows.select("race_id").distinct(), "race_id", "left_anti"))
+    store.replace_partitions(kept.unionByName(rows.select(*kept.columns)), table, RACE_BLOCK)
