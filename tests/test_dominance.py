@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, rows_of
+from helpers import assert_same_rows, duck_rows, rows_of
 from paddock.plans import dominance
 
 CASES = [
