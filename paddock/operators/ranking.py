@@ -62,11 +62,15 @@ def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str =
 
     within = Window.partitionBy("_slice", *group).orderBy(
         *[_order_column(c, d) for c, d in order]).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    ranked_tuples = (local.join(offsets, on=["_slice", *group] if group else ["_slice"],
-                                how="inner")
-                     .select(*tuple_cols,
-                             (F.lit(1) + F.col("_offset") + F.col("_before"))
+    local = sliced.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0))) \
+        .alias("_local")
+    offs = offsets.alias("_offs")
+    on = F.col("_local._slice") == F.col("_offs._slice")
+    for g in group:
+        on = on & F.col(f"_local.{g}").eqNullSafe(F.col(f"_offs.{g}"))
+    ranked_tuples = (local.join(offs, on, "inner")
+                     .select(*[F.col(f"_local.{c}").alias(c) for c in tuple_cols],
+                             (F.lit(1) + F.col("_offs._offset") + F.col("_local._before"))
                              .cast("int").alias(rank_col)))
 
     cond = F.lit(True)
