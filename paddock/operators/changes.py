@@ -29,22 +29,24 @@ def unique_by_key(df: DataFrame, keys: list[str], what: str = "source") -> DataF
 
     Rows equal in every column count once. Two different rows sharing a key
     raise an error when the plan runs, before anything is stored, so a
-    failing load leaves its target unchanged. Rows with a NULL key are never
-    grouped and pass through unchanged (a NULL key matches nothing).
+    failing load leaves its target unchanged. Rows with a NULL key never
+    match each other: they are grouped by their whole content instead, so
+    only their exact repeats collapse. One aggregation does all of it.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
-    keyed = df.filter(~_any_null(keys))
-    grouped = keyed.groupBy(*keys).agg(
-        F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi"))
+    content = F.struct(*others)
+    by_content = F.when(_any_null(keys), content).alias("_null_key_row")
+    grouped = df.groupBy(*keys, by_content).agg(
+        F.min(content).alias("_lo"), F.max(content).alias("_hi"))
     message = F.lit(f"{what}: {DUPLICATE_KEY_ERROR} ({', '.join(keys)})")
     checked = grouped.select(
         *keys,
         F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo"))
         .otherwise(F.raise_error(message)).alias("_row"))
-    out = checked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-    return out.select(*df.columns).unionByName(df.filter(_any_null(keys)).dropDuplicates())
+    return checked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]) \
+        .select(*df.columns)
 
 
 def keep_first_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -12,6 +12,10 @@ one task. Here ranks are computed in three distributed steps:
 3. Within a slice, a running sum of the counts before a tuple plus the
    slice's offset is the number of rows that sort strictly ahead of it;
    rank is that plus one. Rows pick up their rank with a join on the tuple.
+
+The input and the slices are checkpointed to the shared folder: slice
+numbers come from a range partitioning whose boundaries are sampled, and
+must not change if a lost executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -45,6 +49,10 @@ def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str =
         slices = max(1, spark.sparkContext.defaultParallelism)
     checkpoint_dir(spark)
 
+    # The input is computed once and kept in the shared folder: the counts
+    # and the final join both read it, and its values must not change between
+    # the two (a recomputed floating-point sum could differ in its last bit).
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(*tuple_cols).agg(F.count(F.lit(1)).alias("_n"))
     range_order = [F.col(g).asc_nulls_first() for g in group] + \
         [_order_column(c, d) for c, d in order]

@@ -67,12 +67,21 @@ def season_ranking(scored: DataFrame, entity: str, rank_col: str) -> DataFrame:
 
 def top_trend(scored: DataFrame, entity: str, rank_col: str, k: int, min_races: int) -> DataFrame:
     """Season-by-season figures for the leaderboard's top k (ties included),
-    ranked among those rows, ordered by year then average."""
-    board = ranked(dominance(scored, [entity], min_races), rank_col)
-    chosen = top_k_with_ties(board, rank_col, k).filter(F.col(entity).isNotNull()).select(entity)
-    rows = scored.join(chosen, on=entity, how="left_semi")
-    totals = dominance(rows, ["race_year", entity])
-    return ranked(totals, rank_col).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
+    ranked among those rows, ordered by year then average.
+
+    The entity-season totals are computed once; the all-time board is their
+    roll-up (sums of counts and points give the same average).
+    """
+    seasons = dominance(scored, ["race_year", entity]).checkpoint(eager=True)
+    board = (seasons.groupBy(entity)
+             .agg(F.sum("total_races").alias("total_races"),
+                  F.sum("total_points").alias("total_points"))
+             .withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+             .filter(F.col("total_races") >= min_races))
+    chosen = top_k_with_ties(ranked(board, rank_col), rank_col, k) \
+        .filter(F.col(entity).isNotNull()).select(entity)
+    rows = seasons.join(chosen, on=entity, how="left_semi")
+    return ranked(rows, rank_col).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
 # Entry points over a folder of raw feed tables (one Parquet table per feed).

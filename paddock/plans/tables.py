@@ -198,7 +198,14 @@ def fact_state(feeds: RawFeeds, feed: str, up_to: str | None = None) -> DataFram
     """A fact table as stored after loading every batch up to ``up_to`` in
     date order: per key, the row of the latest batch holding it."""
     spec = PROCESSED[feed]
-    batches = fact_batches(feeds, feed, up_to)
+    raw = feeds[feed]
+    if up_to is not None:
+        raw = raw.filter(F.col("file_date") <= F.lit(up_to))
+    if feed != "results":
+        # The batch key is the stored key plus the batch date: one shuffle by
+        # the stored key serves both the per-batch and the latest-row reduction.
+        raw = raw.repartition(*spec.unique_raw_key)
+    batches = shape_batch(feed, raw, ("file_date",))
     return keep_last_by(batches, spec.store_key, ["file_date"])
 
 
