@@ -56,11 +56,18 @@ class TableStore:
         return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
 
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
-        """Replace the table's whole content (creating it when absent)."""
-        writer = df.write.mode("overwrite")
+        """Replace the table's whole content (creating it when absent).
+
+        A partitioned write first gathers each partition value's rows into
+        one task, so every partition folder gets one file instead of one per
+        task; partition values are bounded groups (a season, a block of
+        races), so no task grows with the table.
+        """
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(table))
+            df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by) \
+                .parquet(self.path(table))
+        else:
+            df.write.mode("overwrite").parquet(self.path(table))
 
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         where = scratch_path(self.spark, "staging")
@@ -91,7 +98,8 @@ class TableStore:
                 finally:
                     remove_own_folder(self.spark, where_whole)
             else:
-                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                (staged.repartition(partition_by).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic")
                  .partitionBy(partition_by).parquet(self.path(table)))
         finally:
             remove_own_folder(self.spark, where)
