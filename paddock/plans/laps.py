@@ -139,3 +139,53 @@ FASTEST_LAP_PER_RACE_SQL = (f"SELECT race_id, driver_id, lap, milliseconds FROM
 PIT_STOP_SUMMARY_SQL = (f"SELECT race_id, driver_id, count(*) AS stops, "
                         f"sum(milliseconds)::BIGINT AS total_ms, max(milliseconds) AS longest_ms "
                         f"FROM {_STOPS} s GROUP BY race_id, driver_id")
+
+def _results_state_sql() -> str:
+    return ("(SELECT * FROM (SELECT * FROM (SELECT DISTINCT * FROM results) QUALIFY row_number() "
+            "OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) = 1) "
+            "QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY file_date DESC) = 1)")
+
+
+def _latest(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE file_date = (SELECT max(file_date) FROM {table}))"
+
+
+QUALIFYING_BEST_TIMES_SQL = (
+    "SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, "
+    "CAST(least(" + ", ".join(
+        f"CASE WHEN regexp_matches({q}, '^[0-9]+:[0-9]{{2}}[.][0-9]{{3}}$') THEN "
+        f"CAST(split_part({q}, ':', 1) AS BIGINT) * 60000 + "
+        f"CAST(split_part(split_part({q}, ':', 2), '.', 1) AS BIGINT) * 1000 + "
+        f"CAST(split_part({q}, '.', 2) AS BIGINT) END" for q in ("q1", "q2", "q3"))
+    + f") AS INTEGER) AS best_ms FROM {_state_sql('qualifying', 'qualifyId, raceId')}")
+
+ORPHAN_RESULTS_SQL = (
+    "SELECT r.resultId AS result_id, r.raceId AS race_id, r.driverId AS driver_id, "
+    "r.constructorId AS constructor_id, "
+    f"r.raceId NOT IN (SELECT raceId FROM {_latest('races')}) AS missing_race, "
+    f"r.driverId NOT IN (SELECT driverId FROM {_latest('drivers')}) AS missing_driver, "
+    f"r.constructorId NOT IN (SELECT constructorId FROM {_latest('constructors')}) AS missing_team "
+    f"FROM {_results_state_sql()} r WHERE missing_race OR missing_driver OR missing_team")
+
+LAP_TIMES_ENRICHED_SQL = (
+    "SELECT l.race_id, l.driver_id, l.lap, l.milliseconds, ra.year AS race_year, "
+    "ra.name AS race_name, d.name.forename || ' ' || d.name.surname AS driver_name "
+    f"FROM {_LAPS} l JOIN {_latest('races')} ra ON ra.raceId = l.race_id "
+    f"JOIN {_latest('drivers')} d ON d.driverId = l.driver_id")
+
+PARTITION_PROFILE_SQL = (f"SELECT raceId AS race_id, count(*) AS rows FROM {_results_state_sql()} r "
+                         "GROUP BY raceId ORDER BY raceId DESC")
+
+RESCORE_TOP_TEN_SQL = (
+    "SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, position, "
+    "CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points "
+    f"FROM {_results_state_sql()} r")
+
+DELETE_LOW_FINISHES_SQL = (
+    "SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, position, points "
+    f"FROM {_results_state_sql()} r WHERE position IS NULL OR position <= 10")
+
+RESULTS_LOCATION_SQL = (
+    "SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, "
+    "constructorId AS constructor_id, position, points, file_date "
+    f"FROM {_results_state_sql()} r")

@@ -122,3 +122,8 @@ def delete_low_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, table = _stored_results(spark, tables_dir)
     delete_rows(store, table, F.col("position") > 10, RACE_BLOCK)
     return store.read(table).select(*CHANGED_RESULT_COLUMNS)
+
+
+# Reference SQL (DuckDB over the raw feed tables).
+APPEND_DRIVER_SNAPSHOTS_SQL = ("SELECT driverId AS driver_id, dob, name.forename AS forename, "
+                               "name.surname AS surname FROM drivers")

@@ -168,3 +168,31 @@ RACE_RESULTS_BY_YEAR_SQL = _rr("SELECT * FROM race_results WHERE race_year = 201
 
 BATCH_SEASONS_SQL = _rr("SELECT DISTINCT race_year FROM race_results "
                         "WHERE file_date = (SELECT max(file_date) FROM circuits)")
+
+REFRESH_AFFECTED_SEASONS_SQL = _rr("""
+, touched AS (SELECT DISTINCT race_year FROM race_results
+              WHERE file_date = (SELECT max(file_date) FROM circuits))
+SELECT race_year, driver_name, driver_nationality, sum(points)::DOUBLE AS total_points,
+       count(CASE WHEN position = 1 THEN 1 END) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST,
+                          count(CASE WHEN position = 1 THEN 1 END) DESC) AS INTEGER) AS rank
+FROM race_results WHERE race_year IN (SELECT race_year FROM touched)
+GROUP BY race_year, driver_name, driver_nationality""")
+
+STANDINGS_TWO_SEASONS_SQL = _rr("""
+, standings AS (
+    SELECT race_year, driver_name, driver_nationality, sum(points)::DOUBLE AS total_points,
+           count(CASE WHEN position = 1 THEN 1 END) AS wins,
+           CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST,
+                              count(CASE WHEN position = 1 THEN 1 END) DESC) AS INTEGER) AS rank
+    FROM race_results GROUP BY race_year, driver_name, driver_nationality)
+SELECT a.driver_name, a.driver_nationality AS nationality_a, a.total_points AS points_a,
+       a.wins AS wins_a, a.rank AS rank_a, c.driver_nationality AS nationality_c,
+       c.total_points AS points_c, c.wins AS wins_c, c.rank AS rank_c
+FROM standings a JOIN standings c ON a.driver_name = c.driver_name
+WHERE a.race_year = 2018 AND c.race_year = 2020""")
+
+RACE_CLASSIFICATION_SQL = _rr("SELECT * FROM race_results WHERE race_year = 2020 "
+                              "AND race_name = 'Abu Dhabi Grand Prix' ORDER BY points DESC NULLS LAST")
+
+SEASON_RESULTS_SQL = _rr("SELECT * FROM race_results WHERE race_year = 2020")

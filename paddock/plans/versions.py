@@ -139,3 +139,22 @@ def history_purge(spark: SparkSession, tables_dir: str, retain_hours: float = 0,
     table = _versions(spark, tables_dir)
     table.purge(retain_hours, now)
     return _history_out(table.history())
+
+
+# Reference SQL (DuckDB over the raw feed tables) for the merged states.
+def _merged_sql(last_date_filter: str) -> str:
+    return f"""
+SELECT driverId AS driver_id, dob, name.forename AS forename, name.surname AS surname,
+       CAST(first_date AS DATE) AS created_date,
+       CASE WHEN snapshots > 1 THEN CAST(file_date AS DATE) END AS updated_date
+FROM (SELECT *, min(file_date) OVER (PARTITION BY driverId) AS first_date,
+             count(*) OVER (PARTITION BY driverId) AS snapshots,
+             row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC) AS rn
+      FROM (SELECT DISTINCT * FROM drivers) WHERE {last_date_filter})
+WHERE rn = 1"""
+
+
+DRIVERS_AUDITED_MERGE_SQL = _merged_sql("TRUE")
+AS_OF_VERSION_SQL = _merged_sql("file_date <= (SELECT min(file_date) FROM drivers)")
+AS_OF_TIMESTAMP_SQL = _merged_sql("file_date <= '2021-03-30'")
+RESTORE_DELETED_SQL = DRIVERS_AUDITED_MERGE_SQL
