@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Text forms the feeds use.
 CLOCK_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"          # race start, HH:mm:ss
+CLOCK_PATTERN_PARTS = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"   # lap or session time, M:SS.mmm
 WHOLE_NUMBER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
@@ -55,14 +56,17 @@ def word_at(text: Column, index: int) -> Column:
 
 
 def timestamp_from_parts(date: Column, time: Column) -> Column:
-    """Date plus an ``HH:mm:ss`` start time as one UTC timestamp.
+    """Date plus an ``HH:mm:ss`` start time as one timestamp, read in UTC
+    whatever the session's time zone.
 
     Any other time text (missing marker, empty, 'TBC', '14:10', '25:00:00')
     gives NULL instead of failing the load.
     """
-    text = F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), time)
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(time.rlike(CLOCK_PATTERN), parsed)
+    def part(i: int) -> Column:
+        return F.regexp_extract(time, CLOCK_PATTERN_PARTS, i).try_cast("int")
+    built = F.try_make_timestamp(F.year(date), F.month(date), F.dayofmonth(date),
+                                 part(1), part(2), part(3), F.lit("UTC"))
+    return F.when(time.rlike(CLOCK_PATTERN) & (part(3) < 60), built)
 
 
 def whole_number(text: Column) -> Column:

@@ -8,11 +8,11 @@ from paddock.functions import columns as C
 
 
 def test_timestamp_from_parts_accepts_only_clock_times(spark):
-    times = ["14:10:00", "\\N", "", "TBC", "14:10", "25:00:00", None]
+    times = ["14:10:00", "\\N", "", "TBC", "14:10", "25:00:00", "14:10:60", None]
     df = spark.createDataFrame([(dt.date(2020, 7, 5), t) for t in times], "d DATE, t STRING")
     got = [r[0] for r in df.select(C.timestamp_from_parts(F.col("d"), F.col("t"))).collect()]
     assert got[0] == dt.datetime(2020, 7, 5, 14, 10, 0)
-    assert got[1:] == [None] * 6
+    assert got[1:] == [None] * 7
 
 
 def test_whole_number_and_lap_time(spark):
