@@ -39,6 +39,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
+    return df.hint("rebalance", partition_by)
+
+
 class TableStore:
     """Parquet tables under ``root``, one folder per table name."""
 
@@ -58,13 +62,13 @@ class TableStore:
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
         """Replace the table's whole content (creating it when absent).
 
-        A partitioned write first gathers each partition value's rows into
-        one task, so every partition folder gets one file instead of one per
-        task; partition values are bounded groups (a season, a block of
-        races), so no task grows with the table.
+        A partitioned write is rebalanced by the partition column first: each
+        partition folder gets few, large files instead of one per task, and
+        adaptive execution splits a partition value too big for one task (a
+        season holding a large share of all rows) across several.
         """
         if partition_by:
-            df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by) \
+            _balanced(df, partition_by).write.mode("overwrite").partitionBy(partition_by) \
                 .parquet(self.path(table))
         else:
             df.write.mode("overwrite").parquet(self.path(table))
@@ -98,7 +102,7 @@ class TableStore:
                 finally:
                     remove_own_folder(self.spark, where_whole)
             else:
-                (staged.repartition(partition_by).write.mode("overwrite")
+                (_balanced(staged, partition_by).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic")
                  .partitionBy(partition_by).parquet(self.path(table)))
         finally:

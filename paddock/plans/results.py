@@ -8,7 +8,7 @@ set-based (see :mod:`paddock.plans.derive`) before querying them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import rank_rows
@@ -196,3 +196,46 @@ RACE_CLASSIFICATION_SQL = _rr("SELECT * FROM race_results WHERE race_year = 2020
                               "AND race_name = 'Abu Dhabi Grand Prix' ORDER BY points DESC NULLS LAST")
 
 SEASON_RESULTS_SQL = _rr("SELECT * FROM race_results WHERE race_year = 2020")
+
+
+def season_points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's running points total through each season, race by race
+    in race id order: how a championship was built up.
+
+    The running sum is a window over one driver's season, a group bounded by
+    the races of a season.
+    """
+    rows = race_results(spark, tables_dir).select(
+        "race_year", "driver_id", "driver_name", "race_id", "race_name",
+        F.coalesce(F.col("points"), F.lit(0.0)).cast("double").alias("points"))
+    season = Window.partitionBy("race_year", "driver_id").orderBy("race_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({"cumulative_points": F.sum("points").over(season),
+                             "races_run": F.count(F.lit(1)).over(season)})
+
+
+def positions_gained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and driver: classified finishes from a grid slot (grid > 0,
+    a pit-lane start excluded) and the average places gained from grid to
+    finish (negative when places were lost)."""
+    rows = race_results(spark, tables_dir).filter(
+        F.col("position").isNotNull() & (F.col("grid") > 0))
+    return rows.groupBy("race_year", "driver_id", "driver_name").agg(
+        F.count(F.lit(1)).alias("finishes"),
+        F.avg(F.col("grid") - F.col("position")).alias("avg_places_gained"))
+
+
+SEASON_POINTS_PROGRESSION_SQL = _rr("""
+SELECT race_year, driver_id, driver_name, race_id, race_name,
+       coalesce(points, 0)::DOUBLE AS points,
+       sum(coalesce(points, 0)::DOUBLE) OVER (PARTITION BY race_year, driver_id ORDER BY race_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points,
+       count(*) OVER (PARTITION BY race_year, driver_id ORDER BY race_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS races_run
+FROM race_results""")
+
+POSITIONS_GAINED_SQL = _rr("""
+SELECT race_year, driver_id, driver_name, count(*) AS finishes,
+       avg(grid - position) AS avg_places_gained
+FROM race_results WHERE position IS NOT NULL AND grid > 0
+GROUP BY race_year, driver_id, driver_name""")
