@@ -90,9 +90,7 @@ def position_score(position: Column, cutoff: int = 10) -> Column:
     return F.lit(cutoff + 1) - position
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Equality on all ``cols`` with NULL equal to NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+def partition_column_last(df: DataFrame, column: str) -> DataFrame:
+    """Move a column to the end, where a positional insert into a table
+    partitioned by it expects it."""
+    return df.select(*[c for c in df.columns if c != column], column)

@@ -31,7 +31,6 @@ CALCULATED_SCHEMA = (
     "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT, "
     "position INT, points INT, calculated_points INT, created_date TIMESTAMP, "
     "updated_date TIMESTAMP")
-CALCULATED_COLUMNS = [f.split()[0] for f in CALCULATED_SCHEMA.split(", ")]
 CALCULATED_KEY = ["driver_id", "race_id"]
 TOP_PLACES = 10
 

@@ -110,9 +110,6 @@ PROCESSED: dict[str, ProcessedTable] = {
         store_key=["qualify_id", "race_id"], partition_by=RACE_BLOCK),
 }
 
-LINEAGE_COLUMNS = ("data_source", "file_date", "ingestion_date")
-
-
 def clean_batch(feed: str, raw: DataFrame, batch_cols: tuple[str, ...] = ()) -> DataFrame:
     """Apply a fact feed's within-batch rules to raw rows.
 
@@ -170,17 +167,6 @@ class RawFeeds:
         return cls({feed: (lambda f=feed: all_batches(f)) for feed in FEED_ORDER})
 
 
-def batch_dates(feeds: RawFeeds, feed: str = "circuits") -> DataFrame:
-    """Distinct batch dates present in a feed, as a DataFrame."""
-    return feeds[feed].select("file_date").distinct()
-
-
-def snapshot(feeds: RawFeeds, feed: str, file_date: str) -> DataFrame:
-    """A snapshot feed as its loader gives it for one batch."""
-    raw = feeds[feed].filter(F.col("file_date") == F.lit(file_date))
-    return PROCESSED[feed].project(raw)
-
-
 def all_snapshots(feeds: RawFeeds, feed: str) -> DataFrame:
     """Every batch's snapshot of a dimension feed, keyed by ``file_date``."""
     return PROCESSED[feed].project(feeds[feed], ("file_date",))

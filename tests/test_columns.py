@@ -31,3 +31,8 @@ def test_name_words_and_joined_text(spark):
                     C.full_name(F.col("r"), F.col("c"))).collect()
     assert [tuple(r) for r in got] == [("Cy", "van", "a_X", "a X"), ("Bo", None, None, None),
                                        ("Al", "", None, None), (None, None, "c_Z", "c Z")]
+
+
+def test_partition_column_last(spark):
+    df = spark.createDataFrame([(1, 2020, "a")], "race_id BIGINT, race_year INT, name STRING")
+    assert C.partition_column_last(df, "race_year").columns == ["race_id", "name", "race_year"]
