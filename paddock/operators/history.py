@@ -128,10 +128,13 @@ class VersionedTable:
         return f"{self.name}_commits"
 
     def history(self) -> DataFrame:
+        """History rows; stored partitioned by ``valid_to`` so that a commit
+        rewrites only the current rows, never the closed ones."""
         if not self.store.exists(self._history_name):
             empty = self.spark.createDataFrame([], self.schema)
             return history_adopt(empty).limit(0)
-        return self.store.read(self._history_name)
+        return self.store.read(self._history_name) \
+            .withColumn(VALID_TO, F.col(VALID_TO).cast("int"))
 
     def commits(self) -> DataFrame:
         if not self.store.exists(self._commits_name):
@@ -152,7 +155,7 @@ class VersionedTable:
     def adopt(self, rows: DataFrame, committed_at: _dt.datetime) -> int:
         """Start the history from existing rows as version 0."""
         self.store.rewrite(history_adopt(rows.select(*self.spark.createDataFrame(
-            [], self.schema).columns)), self._history_name)
+            [], self.schema).columns)), self._history_name, VALID_TO)
         self._append_commit(0, committed_at, "CONVERT")
         return 0
 
@@ -162,7 +165,10 @@ class VersionedTable:
         version = 1 if last is None else last + 1
         fields = self.spark.createDataFrame([], self.schema).schema.fields
         typed = next_state.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
-        self.store.rewrite(history_record(self.history(), typed, version), self._history_name)
+        current = self.history().filter(F.col(VALID_TO).isNull())
+        recorded = history_record(current, typed, version)
+        open_rows = self.spark.createDataFrame([(None,)], f"{VALID_TO} INT")
+        self.store.replace_partitions(recorded, self._history_name, VALID_TO, touched=open_rows)
         self._append_commit(version, committed_at, operation)
         return version
 
@@ -206,5 +212,5 @@ class VersionedTable:
             "version", "committed_at", "operation",
             (F.col("purged") | F.coalesce(F.col("_next_at") < F.lit(cutoff).cast("timestamp"),
                                           F.lit(False))).alias("purged"))
-        self.store.rewrite(kept, self._history_name)
+        self.store.rewrite(kept, self._history_name, VALID_TO)
         self.store.rewrite(marked, self._commits_name)

@@ -39,6 +39,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def _anti_null_safe(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
+    """Rows of ``left`` whose ``column`` value (NULL included) is not in ``right``."""
+    r = right.select(F.col(column).alias("_value"))
+    return left.join(r, left[column].eqNullSafe(r["_value"]), "left_anti")
+
+
 def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
     return df.hint("rebalance", partition_by)
 
@@ -91,11 +97,11 @@ class TableStore:
         try:
             emptied = None
             if touched is not None:
-                emptied = touched.select(partition_by).distinct().join(
-                    staged.select(partition_by).distinct(), on=partition_by, how="left_anti")
+                emptied = _anti_null_safe(touched.select(partition_by).distinct(),
+                                          staged.select(partition_by).distinct(), partition_by)
             if emptied is not None and not emptied.isEmpty():
-                kept = self.read(table).join(touched.select(partition_by).distinct(),
-                                             on=partition_by, how="left_anti")
+                kept = _anti_null_safe(self.read(table), touched.select(partition_by).distinct(),
+                                       partition_by)
                 whole, where_whole = self._stage(kept.unionByName(staged))
                 try:
                     self.overwrite(whole, table, partition_by)
