@@ -12,6 +12,7 @@ the seasons the batch touched.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +81,20 @@ def load_feed(wh: Warehouse, raw_root: str, feed: str, file_date: str, data_sour
 
 
 def ingest_batch(wh: Warehouse, raw_root: str, file_date: str, data_source: str,
-                 clock: _dt.datetime | None = None) -> DataFrame:
-    """Load all eight feeds of one batch in order; a failing feed stops the run
-    and feeds already loaded stay loaded. Returns each table's row count."""
-    for feed in FEED_ORDER:
-        load_feed(wh, raw_root, feed, file_date, data_source, clock)
+                 clock: _dt.datetime | None = None, concurrent_loads: int = 4) -> DataFrame:
+    """Load all eight feeds of one batch; returns each table's row count.
+
+    The feeds are independent, so up to ``concurrent_loads`` of them run as
+    concurrent Spark jobs: small snapshot loads do not wait behind the large
+    fact upserts. A failing feed fails the run; feeds already loaded stay
+    loaded.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_loads)) as pool:
+        pending = [pool.submit(load_feed, wh, raw_root, feed, file_date, data_source, clock)
+                   for feed in FEED_ORDER]
+        errors = [f.exception() for f in pending if f.exception() is not None]
+    if errors:
+        raise errors[0]
     return wh.table_counts([(wh.processed, feed) for feed in FEED_ORDER])
 
 
