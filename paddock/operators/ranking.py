@@ -15,7 +15,8 @@ one task. Here ranks are computed in three distributed steps:
 
 The input and the slices are checkpointed to the shared folder: slice
 numbers come from a range partitioning whose boundaries are sampled, and
-must not change if a lost executor forces a recomputation.
+must not change if a lost executor forces a recomputation. An input whose
+counted size is under a limit skips the slicing and is ranked by one window.
 """
 
 from __future__ import annotations
@@ -32,14 +33,22 @@ def _order_column(name: str, descending: bool) -> Column:
     return F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_first()
 
 
+SINGLE_TASK_LIMIT = 200_000
+
+
 def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str = "rank",
-              partition_by: Sequence[str] = (), slices: int | None = None) -> DataFrame:
+              partition_by: Sequence[str] = (), slices: int | None = None,
+              single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows of the same group that sort
     strictly ahead, by ``order`` = [(column, descending), ...].
 
     Descending puts NULLs last and ascending puts them first, as Spark's
     defaults do; rows with equal ordering values share a rank. Group columns
     compare NULL-equal, so a NULL group is one group.
+
+    An input of at most ``single_task_limit`` rows (counted after it is
+    checkpointed) is ranked with a plain window; larger inputs take the
+    sliced path. ``None`` always slices.
     """
     spark = df.sparkSession
     group = list(partition_by)
@@ -53,6 +62,13 @@ def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str =
     # and the final join both read it, and its values must not change between
     # the two (a recomputed floating-point sum could differ in its last bit).
     df = df.checkpoint(eager=True)
+    if single_task_limit and df.count() <= single_task_limit:
+        # Checked small: a plain window over the whole input costs one task
+        # bounded by the limit, and skips the slicing jobs.
+        ordering = [_order_column(c, d) for c, d in order]
+        spec = Window.partitionBy(*group).orderBy(*ordering) if group \
+            else Window.orderBy(*ordering)
+        return df.withColumn(rank_col, F.rank().over(spec).cast("int"))
     counts = df.groupBy(*tuple_cols).agg(F.count(F.lit(1)).alias("_n"))
     range_order = [F.col(g).asc_nulls_first() for g in group] + \
         [_order_column(c, d) for c, d in order]

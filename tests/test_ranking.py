@@ -31,14 +31,16 @@ values = st.one_of(st.none(), st.integers(min_value=0, max_value=5))
 row = st.tuples(st.sampled_from(["a", "b", None]), values, values)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(row, min_size=0, max_size=40))
 def test_rank_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g STRING, x INT, y INT")
-    got = rank_rows(df, [("x", True), ("y", True)], "rank", partition_by=["g"], slices=3)
-    assert_same_rows(rows_of(got), brute_rank(rows, 0, [(1, True), (2, True)]))
-    glob = rank_rows(df, [("x", False)], "r", slices=4)
-    assert_same_rows(rows_of(glob), brute_rank(rows, None, [(1, False)]))
+    for limit in (None, 1000):
+        got = rank_rows(df, [("x", True), ("y", True)], "rank", partition_by=["g"], slices=3,
+                        single_task_limit=limit)
+        assert_same_rows(rows_of(got), brute_rank(rows, 0, [(1, True), (2, True)]))
+        glob = rank_rows(df, [("x", False)], "r", slices=4, single_task_limit=limit)
+        assert_same_rows(rows_of(glob), brute_rank(rows, None, [(1, False)]))
 
 
 def test_top_k_keeps_ties(spark):
