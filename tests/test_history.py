@@ -87,3 +87,11 @@ def test_repeated_rows_count_separately(spark):
     assert_same_rows(rows_of(rows_at(h1, 1)), rows_of(nxt))
     assert h1.filter("valid_to = 1").count() == 1
     assert h1.filter("valid_from = 1").count() == 2
+
+
+def test_large_copy_groups_expand_in_chunks(spark):
+    rows = spark.range(0, 2500).selectExpr("1 AS k", "'same' AS v") \
+        .unionByName(spark.createDataFrame([(2, "other")], "k INT, v STRING"))
+    h = history_adopt(rows, copies_per_task=100)
+    assert h.count() == 2501
+    assert sorted(r[0] for r in h.filter("k = 1").select("copy_no").collect()) == list(range(1, 2501))
