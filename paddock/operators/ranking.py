@@ -108,3 +108,50 @@ def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str =
 def top_k_with_ties(ranked: DataFrame, rank_col: str, k: int) -> DataFrame:
     """Rows ranked k or better: all rows tied at rank k stay, so possibly more than k."""
     return ranked.filter(F.col(rank_col) <= k)
+
+
+def running_totals(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
+                   value_col: str, total_col: str, count_col: str, slices: int | None = None,
+                   single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
+    """Add the running sum of ``value_col`` and the running row count within
+    each group, in ascending ``order_by`` order (which must be unique within a
+    group), up to and including each row.
+
+    Like :func:`rank_rows`, a large input is cut into range slices: each
+    slice computes its own running totals, and the totals of the earlier
+    slices of the same group are added as an offset. A group holding a large
+    share of all rows therefore spans many tasks.
+    """
+    spark = df.sparkSession
+    group = list(partition_by)
+    ordering = [F.col(c).asc_nulls_first() for c in order_by]
+    if slices is None:
+        slices = max(1, spark.sparkContext.defaultParallelism)
+    checkpoint_dir(spark)
+    df = df.checkpoint(eager=True)
+    upto = Window.unboundedPreceding, Window.currentRow
+    if single_task_limit and df.count() <= single_task_limit:
+        spec = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(*upto)
+        return df.withColumns({total_col: F.sum(value_col).over(spec),
+                               count_col: F.count(F.lit(1)).over(spec)})
+    sliced = (df.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in group],
+                                    *ordering)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sums = sliced.groupBy("_slice", *group).agg(F.sum(value_col).alias("_s"),
+                                               F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_slice", *group,
+                          F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off_s"),
+                          F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off_c"))
+    within = Window.partitionBy("_slice", *group).orderBy(*ordering).rowsBetween(*upto)
+    local = sliced.withColumns({"_run_s": F.sum(value_col).over(within),
+                                "_run_c": F.count(F.lit(1)).over(within)}).alias("_l")
+    offs = offsets.alias("_o")
+    on = F.col("_l._slice") == F.col("_o._slice")
+    for g in group:
+        on = on & F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}"))
+    return local.join(offs, on, "inner").select(
+        *[F.col(f"_l.{c}").alias(c) for c in df.columns],
+        (F.col("_o._off_s") + F.col("_l._run_s")).alias(total_col),
+        (F.col("_o._off_c") + F.col("_l._run_c")).alias(count_col))

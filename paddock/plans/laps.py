@@ -10,7 +10,7 @@ so a driver holding a large share of all laps costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
@@ -26,12 +26,13 @@ def processed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per race, every lap whose time equals the race's fastest (ties kept).
 
-    The minimum is taken over a window per race: one shuffle of the laps by
-    race, and a race is bounded by its cars times its laps.
+    The fastest time per race is a grouped minimum (combined on the map
+    side); laps then meet it on (race, time), so even a race holding a large
+    share of all laps is spread over tasks by lap time.
     """
     laps = processed(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
-    best = laps.withColumn("_best", F.min("milliseconds").over(Window.partitionBy("race_id")))
-    return best.filter(F.col("milliseconds") == F.col("_best")) \
+    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    return laps.join(best, ["race_id", "milliseconds"], "left_semi") \
         .select("race_id", "driver_id", "lap", "milliseconds")
 
 

@@ -8,10 +8,10 @@ set-based (see :mod:`paddock.plans.derive`) before querying them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import rank_rows
+from paddock.operators.ranking import rank_rows, running_totals
 from paddock.plans import derive
 from paddock.plans.tables import RawFeeds, last_batch
 
@@ -202,16 +202,15 @@ def season_points_progression(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each driver's running points total through each season, race by race
     in race id order: how a championship was built up.
 
-    The running sum is a window over one driver's season, a group bounded by
-    the races of a season.
+    A driver who races every race of a season makes that season's group as
+    large as the season, so the running sums are computed in range slices
+    (see :func:`paddock.operators.ranking.running_totals`).
     """
     rows = race_results(spark, tables_dir).select(
         "race_year", "driver_id", "driver_name", "race_id", "race_name",
         F.coalesce(F.col("points"), F.lit(0.0)).cast("double").alias("points"))
-    season = Window.partitionBy("race_year", "driver_id").orderBy("race_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns({"cumulative_points": F.sum("points").over(season),
-                             "races_run": F.count(F.lit(1)).over(season)})
+    return running_totals(rows, ["race_year", "driver_id"], ["race_id"], "points",
+                          "cumulative_points", "races_run")
 
 
 def positions_gained(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from helpers import assert_same_rows, rows_of
-from paddock.operators.ranking import rank_rows, top_k_with_ties
+from paddock.operators.ranking import rank_rows, running_totals, top_k_with_ties
 
 
 def brute_rank(rows, group_idx, order):
@@ -48,3 +48,15 @@ def test_top_k_keeps_ties(spark):
     ranked = rank_rows(df, [("v", True)], "r")
     assert sorted(r["n"] for r in top_k_with_ties(ranked, "r", 1).collect()) == ["a", "b"]
     assert sorted(r["r"] for r in ranked.collect()) == [1, 1, 3, 4]
+
+
+def test_running_totals_match_brute_force(spark):
+    rows = [("a" if i % 3 else None, i, float(i % 7)) for i in range(60)]
+    df = spark.createDataFrame(rows, "g STRING, o INT, v DOUBLE")
+    expected = []
+    for g, o, v in rows:
+        before = [r for r in rows if r[0] == g and r[1] <= o]
+        expected.append((g, o, v, sum(r[2] for r in before), len(before)))
+    for limit in (None, 1000):
+        got = running_totals(df, ["g"], ["o"], "v", "total", "n", slices=5, single_task_limit=limit)
+        assert_same_rows(rows_of(got), expected)
