@@ -187,10 +187,8 @@ def fact_state(feeds: RawFeeds, feed: str, up_to: str | None = None) -> DataFram
     raw = feeds[feed]
     if up_to is not None:
         raw = raw.filter(F.col("file_date") <= F.lit(up_to))
-    if feed != "results":
-        # The batch key is the stored key plus the batch date: one shuffle by
-        # the stored key serves both the per-batch and the latest-row reduction.
-        raw = raw.repartition(*spec.unique_raw_key)
+    # Both reductions combine partially before their shuffle, so repeated
+    # copies of a row collapse on the map side however many there are.
     batches = shape_batch(feed, raw, ("file_date",))
     return keep_last_by(batches, spec.store_key, ["file_date"])
 
