@@ -61,3 +61,13 @@ def test_batch_filter_reaches_the_scan(spark, sf_small):
 def test_lap_aggregation_combines_on_the_map_side(spark, sf_small):
     plan = laps.driver_race_laps(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_season_parameter_is_bound_not_spliced(spark, sf_small):
+    assert results.race_results_by_year(spark, sf_small, 2019).count() >= 0
+    # A made-up injection attempt: it must fail or match nothing, never widen.
+    try:
+        n = results.race_results_by_year(spark, sf_small, "2019 OR 1=1").count()
+    except Exception:
+        n = 0
+    assert n == 0
