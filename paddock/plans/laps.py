@@ -190,3 +190,16 @@ RESULTS_LOCATION_SQL = (
     "SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, "
     "constructorId AS constructor_id, position, points, file_date "
     f"FROM {_results_state_sql()} r")
+
+
+def pit_stop_times_by_circuit(spark: SparkSession, tables_dir: str,
+                              accuracy: int = 10000) -> DataFrame:
+    """Per circuit and season: stops, and the approximate median and the mean
+    stop time, to compare pit lanes. Circuits and seasons come from the
+    latest race calendar; stops of unknown races are left out."""
+    stops = processed(spark, tables_dir, "pit_stops").filter(F.col("milliseconds").isNotNull())
+    races = batch_snapshot(spark, tables_dir, "races").select("race_id", "race_year", "circuit_id")
+    return stops.join(races, "race_id", "inner").groupBy("circuit_id", "race_year").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.percentile_approx("milliseconds", 0.5, accuracy).alias("median_ms"),
+        F.avg("milliseconds").alias("mean_ms"))

@@ -8,7 +8,7 @@ set-based (see :mod:`paddock.plans.derive`) before querying them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import rank_rows, running_totals
@@ -238,3 +238,37 @@ SELECT race_year, driver_id, driver_name, count(*) AS finishes,
        avg(grid - position) AS avg_places_gained
 FROM race_results WHERE position IS NOT NULL AND grid > 0
 GROUP BY race_year, driver_id, driver_name""")
+
+
+def teammate_battles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, team and driver: classified finishes against team-mates.
+
+    In each race, every classified car of a team meets each other classified
+    car of the same team once; ``battles`` counts those meetings and
+    ``battles_won`` the ones where the driver finished ahead. Counting cars
+    behind within a (race, team) group avoids listing pairs; a group is one
+    team's cars in one race.
+    """
+    classified = race_results(spark, tables_dir).filter(F.col("position").isNotNull())
+    crew = Window.partitionBy("race_id", "team")
+    behind = Window.partitionBy("race_id", "team").orderBy(F.col("position").desc()) \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    per_race = classified.select(
+        "race_year", "team", "driver_id", "driver_name",
+        (F.count(F.lit(1)).over(crew) - 1).alias("mates"),
+        F.count(F.lit(1)).over(behind).alias("ahead_of"))
+    return (per_race.filter(F.col("mates") > 0)
+            .groupBy("race_year", "team", "driver_id", "driver_name")
+            .agg(F.sum("mates").alias("battles"), F.sum("ahead_of").alias("battles_won")))
+
+
+TEAMMATE_BATTLES_SQL = _rr("""
+, per_race AS (
+    SELECT race_year, team, driver_id, driver_name,
+           count(*) OVER (PARTITION BY race_id, team) - 1 AS mates,
+           (SELECT count(*) FROM race_results o WHERE o.race_id = r.race_id AND o.team = r.team
+              AND o.position IS NOT NULL AND o.position > r.position) AS ahead_of
+    FROM race_results r WHERE position IS NOT NULL)
+SELECT race_year, team, driver_id, driver_name, sum(mates)::BIGINT AS battles,
+       sum(ahead_of)::BIGINT AS battles_won
+FROM per_race WHERE mates > 0 GROUP BY race_year, team, driver_id, driver_name""")

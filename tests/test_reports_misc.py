@@ -71,3 +71,22 @@ def test_season_parameter_is_bound_not_spliced(spark, sf_small):
     except Exception:
         n = 0
     assert n == 0
+
+
+def test_pit_stop_medians_are_medians(spark, sf_mid):
+    from paddock.plans.explore import batch_snapshot
+    got = {(r["circuit_id"], r["race_year"]): r
+           for r in laps.pit_stop_times_by_circuit(spark, sf_mid).collect()}
+    races = {r["race_id"]: (r["circuit_id"], r["race_year"])
+             for r in batch_snapshot(spark, sf_mid, "races").collect()}
+    values = {}
+    for r in laps.processed(spark, sf_mid, "pit_stops").filter("milliseconds IS NOT NULL").collect():
+        if r["race_id"] in races:
+            values.setdefault(races[r["race_id"]], []).append(r["milliseconds"])
+    assert set(got) == set(values)
+    for k, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[k]["stops"] == n and got[k]["median_ms"] in vals
+        ranks = [i + 1 for i, x in enumerate(vals) if x == got[k]["median_ms"]]
+        assert min(abs(i - 0.5 * n) for i in ranks) <= max(1, 0.01 * n) + 1
