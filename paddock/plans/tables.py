@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, timestamp_from_parts, whole_number
 from paddock.operators.changes import keep_first_by, keep_last_by, unique_by_key
-from paddock.sources.feeds import FEED_ORDER
+from paddock.sources.feeds import FEED_ORDER, read_feed
 
 # Races per storage partition of the fact tables. One folder per race would
 # mean millions of tiny folders at scale; a block of consecutive race ids
@@ -110,6 +110,7 @@ PROCESSED: dict[str, ProcessedTable] = {
         store_key=["qualify_id", "race_id"], partition_by=RACE_BLOCK),
 }
 
+
 def clean_batch(feed: str, raw: DataFrame, batch_cols: tuple[str, ...] = ()) -> DataFrame:
     """Apply a fact feed's within-batch rules to raw rows.
 
@@ -155,8 +156,6 @@ class RawFeeds:
     @classmethod
     def from_batch_folders(cls, spark: SparkSession, raw_root: str,
                            file_dates: list[str]) -> "RawFeeds":
-        from paddock.sources.feeds import read_feed
-
         def all_batches(feed: str) -> DataFrame:
             frames = [read_feed(spark, raw_root, d, feed).withColumn("file_date", F.lit(d))
                       for d in file_dates]
@@ -183,14 +182,10 @@ def fact_batches(feeds: RawFeeds, feed: str, up_to: str | None = None) -> DataFr
 def fact_state(feeds: RawFeeds, feed: str, up_to: str | None = None) -> DataFrame:
     """A fact table as stored after loading every batch up to ``up_to`` in
     date order: per key, the row of the latest batch holding it."""
-    spec = PROCESSED[feed]
-    raw = feeds[feed]
-    if up_to is not None:
-        raw = raw.filter(F.col("file_date") <= F.lit(up_to))
     # Both reductions combine partially before their shuffle, so repeated
     # copies of a row collapse on the map side however many there are.
-    batches = shape_batch(feed, raw, ("file_date",))
-    return keep_last_by(batches, spec.store_key, ["file_date"])
+    batches = fact_batches(feeds, feed, up_to)
+    return keep_last_by(batches, PROCESSED[feed].store_key, ["file_date"])
 
 
 def last_batch(feeds: RawFeeds, feed: str = "circuits") -> str:
