@@ -57,12 +57,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     of its own (there is no cluster to share with). Any other session without
     it raises: a cluster job must not fall back to a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="paddock-work-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
     if spark.sparkContext.getCheckpointDir() is None:
