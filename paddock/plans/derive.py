@@ -192,7 +192,7 @@ def refresh_seasons(race_results: DataFrame, seasons: DataFrame, entity: list[st
     return season_standings(scope, entity)
 
 
-# Reference SQL (DuckDB dialect, raw feed tables as views) stating what the
+# The same results stated in SQL (DuckDB dialect, raw feed tables as views): what the
 # set-based state functions return; the tests compare the two.
 CALCULATED_RESULTS_SQL = """
 WITH batch_results AS (

@@ -150,7 +150,7 @@ def top_teams_trend(spark, tables_dir: str, k: int = 5, min_races: int = 100) ->
         .select("race_year", TEAM, "total_races", "total_points", "avg_points", "team_rank")
 
 
-# Reference SQL (DuckDB dialect over the raw feed tables) for the reports.
+# The reports stated in SQL (DuckDB over the raw feed tables), for tests.
 def _report_sql(body: str) -> str:
     from paddock.plans.derive import CALCULATED_RESULTS_SQL
     return f"WITH calc AS ({CALCULATED_RESULTS_SQL})\n{body}"

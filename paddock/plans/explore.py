@@ -17,7 +17,6 @@ from paddock.plans.tables import PROCESSED, RawFeeds
 
 CIRCUIT_RACE_COLUMNS = ["circuit_id", "circuit_name", "location", "country", "race_id",
                         "race_name", "round"]
-CIRCUIT_COLUMNS = ["circuit_id", "circuit_name", "location", "country"]
 
 
 def batch_snapshot(spark: SparkSession, tables_dir: str, feed: str,
@@ -145,7 +144,7 @@ def recent_drivers_sorted(spark: SparkSession, tables_dir: str, born_from: str =
             .limit(n).select("driver_id", "name", "nationality", "dob"))
 
 
-# Reference SQL (DuckDB over the raw feed tables), latest batch.
+# The same results stated in SQL (DuckDB over the raw feed tables, latest batch), for tests.
 _LATEST = "(SELECT max(file_date) FROM {t})"
 _CIRCUITS = (f"(SELECT circuitId AS circuit_id, name AS circuit_name, location, country "
              f"FROM circuits WHERE file_date = {_LATEST.format(t='circuits')})")

@@ -119,7 +119,7 @@ def partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         .orderBy(F.col("race_id").desc())
 
 
-# Reference SQL (DuckDB over the raw feed tables).
+# The same results stated in SQL (DuckDB over the raw feed tables), for tests.
 def _state_sql(table: str, key: str) -> str:
     return (f"(SELECT * FROM (SELECT DISTINCT * FROM {table}) "
             f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY file_date DESC) = 1)")

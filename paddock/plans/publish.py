@@ -124,6 +124,6 @@ def delete_low_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(table).select(*CHANGED_RESULT_COLUMNS)
 
 
-# Reference SQL (DuckDB over the raw feed tables).
+# The same results stated in SQL (DuckDB over the raw feed tables), for tests.
 APPEND_DRIVER_SNAPSHOTS_SQL = ("SELECT driverId AS driver_id, dob, name.forename AS forename, "
                                "name.surname AS surname FROM drivers")

@@ -130,7 +130,7 @@ def approx_distinct_drivers(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB over the raw feed tables).
+# The same results stated in SQL (DuckDB over the raw feed tables), for tests.
 def _rr(body: str) -> str:
     return f"WITH race_results AS ({derive.RACE_RESULTS_SQL})\n{body}"
 

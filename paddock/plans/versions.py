@@ -141,7 +141,7 @@ def history_purge(spark: SparkSession, tables_dir: str, retain_hours: float = 0,
     return _history_out(table.history())
 
 
-# Reference SQL (DuckDB over the raw feed tables) for the merged states.
+# The merged states stated in SQL (DuckDB over the raw feed tables), for tests.
 def _merged_sql(last_date_filter: str) -> str:
     return f"""
 SELECT driverId AS driver_id, dob, name.forename AS forename, name.surname AS surname,

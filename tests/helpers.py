@@ -1,4 +1,4 @@
-"""Row comparison helpers: a query's rows against reference SQL run by DuckDB."""
+"""Row comparison helpers: a query's rows against SQL run by DuckDB."""
 
 from __future__ import annotations
 

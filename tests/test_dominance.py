@@ -1,4 +1,4 @@
-"""Dominance reports against reference SQL, plus ordering checks."""
+"""Dominance reports against the same results stated in SQL, plus ordering checks."""
 
 import pytest
 
