@@ -157,10 +157,22 @@ def update_calculated_results(wh: Warehouse, file_date: str,
 
 
 def derive_batch(wh: Warehouse, file_date: str, clock: _dt.datetime | None = None) -> None:
-    """All presentation jobs for one loaded batch, in dependency order."""
-    update_race_results(wh, file_date, clock)
-    refresh_standings(wh, file_date)
-    update_calculated_results(wh, file_date, clock)
+    """All presentation jobs for one loaded batch.
+
+    The scored results read only the processed tables, so they are merged
+    while race_results is upserted and the touched seasons' standings are
+    recomputed from it.
+    """
+    def results_then_standings() -> None:
+        update_race_results(wh, file_date, clock)
+        refresh_standings(wh, file_date)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = [pool.submit(results_then_standings),
+                   pool.submit(update_calculated_results, wh, file_date, clock)]
+        errors = [f.exception() for f in pending if f.exception() is not None]
+    if errors:
+        raise errors[0]
 
 
 def rebuild_layers(spark: SparkSession, raw_root: str, warehouse_root: str,
