@@ -203,3 +203,45 @@ def pit_stop_times_by_circuit(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("stops"),
         F.percentile_approx("milliseconds", 0.5, accuracy).alias("median_ms"),
         F.avg("milliseconds").alias("mean_ms"))
+
+
+def fastest_lap_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and driver: races in which the driver set the race's
+    fastest recorded lap (a shared fastest time counts for each holder)."""
+    fastest = fastest_lap_per_race(spark, tables_dir).select("race_id", "driver_id").distinct()
+    races = batch_snapshot(spark, tables_dir, "races").select("race_id", "race_year")
+    drivers = batch_snapshot(spark, tables_dir, "drivers") \
+        .select("driver_id", F.col("name").alias("driver_name"))
+    return (fastest.join(races, "race_id", "inner").join(drivers, "driver_id", "inner")
+            .groupBy("race_year", "driver_id", "driver_name")
+            .agg(F.count(F.lit(1)).alias("fastest_laps")))
+
+
+def qualifying_gap_to_pole(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per qualifying entry with a session time: the best time, the race's
+    fastest best time (pole) and the gap to it in ms and percent."""
+    best = qualifying_best_times(spark, tables_dir).filter(F.col("best_ms").isNotNull())
+    pole = best.groupBy("race_id").agg(F.min("best_ms").alias("pole_ms"))
+    return best.join(pole, "race_id", "inner").select(
+        "qualify_id", "race_id", "driver_id", "best_ms", "pole_ms",
+        (F.col("best_ms") - F.col("pole_ms")).alias("gap_ms"),
+        ((F.col("best_ms") - F.col("pole_ms")) * 100.0 / F.col("pole_ms")).alias("gap_pct"))
+
+
+_QUALI_BEST = QUALIFYING_BEST_TIMES_SQL
+
+FASTEST_LAP_HOLDERS_SQL = (
+    f"WITH fastest AS ({FASTEST_LAP_PER_RACE_SQL}) "
+    "SELECT ra.year AS race_year, f.driver_id, d.name.forename || ' ' || d.name.surname AS driver_name, "
+    "count(DISTINCT f.race_id) AS fastest_laps "
+    f"FROM (SELECT DISTINCT race_id, driver_id FROM fastest) f "
+    f"JOIN {_latest('races')} ra ON ra.raceId = f.race_id "
+    f"JOIN {_latest('drivers')} d ON d.driverId = f.driver_id "
+    "GROUP BY ra.year, f.driver_id, driver_name")
+
+QUALIFYING_GAP_TO_POLE_SQL = (
+    f"WITH best AS (SELECT * FROM ({_QUALI_BEST}) WHERE best_ms IS NOT NULL) "
+    "SELECT b.qualify_id, b.race_id, b.driver_id, b.best_ms, p.pole_ms, "
+    "b.best_ms - p.pole_ms AS gap_ms, (b.best_ms - p.pole_ms) * 100.0 / p.pole_ms AS gap_pct "
+    "FROM best b JOIN (SELECT race_id, min(best_ms) AS pole_ms FROM best GROUP BY race_id) p "
+    "ON p.race_id = b.race_id")
