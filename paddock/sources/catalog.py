@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import partition_column_last
 from paddock.sources.feeds import FEEDS, feed_path
 
 
@@ -125,3 +126,27 @@ def define_views(spark: SparkSession, query_frame: DataFrame, session_view: str,
     query_frame.createOrReplaceGlobalTempView(global_view)
     spark.sql(f"CREATE OR REPLACE VIEW {stored_view} AS {stored_sql}")
     return spark.table(stored_view)
+
+
+def _sql_literal(value) -> str:
+    if value is None:
+        raise ValueError("a NULL partition value cannot be dropped by value")
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def drop_partitions_append(spark: SparkSession, table: str, rows: DataFrame,
+                           partition_by: str) -> None:
+    """Replace the partitions of a partitioned catalog table that ``rows``
+    touch: drop them, then append ``rows`` by position with the partition
+    column last. Partitions the rows do not touch keep their data.
+
+    The touched partition values are read to the driver to name them in the
+    DDL; they are the partitions of one change, not the data.
+    """
+    values = [r[0] for r in rows.select(partition_by).distinct().collect()]
+    for value in values:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
+                  f"({partition_by} = {_sql_literal(value)})")
+    insert_by_position(partition_column_last(rows, partition_by), table)
