@@ -156,7 +156,7 @@ class VersionedTable:
         rewrites only the current rows, never the closed ones."""
         if not self.store.exists(self._history_name):
             empty = self.spark.createDataFrame([], self.schema)
-            return history_adopt(empty).limit(0)
+            return history_adopt(empty)
         return self.store.read(self._history_name) \
             .withColumn(VALID_TO, F.col(VALID_TO).cast("int"))
 
