@@ -14,8 +14,11 @@ partition with no output rows as it was.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.operators.changes import upsert_all
 from paddock.session import scratch_path
@@ -62,8 +65,22 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
+    def _schema_path(self, table: str) -> str:
+        return f"{self.path(table)}/_schema"
+
+    def _write_schema(self, df: DataFrame, table: str) -> None:
+        """Keep the table's schema beside its files (a name Spark's file
+        listing skips), so a table whose writes held no rows stays readable."""
+        self.spark.createDataFrame([(df.schema.json(),)], "schema STRING").coalesce(1) \
+            .write.mode("overwrite").text(self._schema_path(table))
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        path = self.path(table)
+        reader = self.spark.read.option("basePath", path)
+        if path_exists(self.spark, self._schema_path(table)):
+            text = self.spark.read.text(self._schema_path(table)).first()[0]
+            reader = reader.schema(StructType.fromJson(json.loads(text)))
+        return reader.parquet(path)
 
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
         """Replace the table's whole content (creating it when absent).
@@ -78,6 +95,7 @@ class TableStore:
                 .parquet(self.path(table))
         else:
             df.write.mode("overwrite").parquet(self.path(table))
+        self._write_schema(df, table)
 
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         where = scratch_path(self.spark, "staging")
