@@ -66,20 +66,37 @@ class TableStore:
         return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def _schema_path(self, table: str) -> str:
-        return f"{self.path(table)}/_schema"
+        return f"{self.path(table)}/_schema.json"
 
     def _write_schema(self, df: DataFrame, table: str) -> None:
         """Keep the table's schema beside its files (a name Spark's file
-        listing skips), so a table whose writes held no rows stays readable."""
-        self.spark.createDataFrame([(df.schema.json(),)], "schema STRING").coalesce(1) \
-            .write.mode("overwrite").text(self._schema_path(table))
+        listing skips), so a table whose writes held no rows stays readable.
+        A few hundred bytes, written through the file system from the driver."""
+        hpath, fs = _hadoop_path(self.spark, self._schema_path(table))
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(df.schema.json().encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_schema(self, table: str) -> StructType | None:
+        hpath, fs = _hadoop_path(self.spark, self._schema_path(table))
+        if not fs.exists(hpath):
+            return None
+        stream = fs.open(hpath)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "UTF-8")
+        finally:
+            stream.close()
+        return StructType.fromJson(json.loads(text))
 
     def read(self, table: str) -> DataFrame:
         path = self.path(table)
         reader = self.spark.read.option("basePath", path)
-        if path_exists(self.spark, self._schema_path(table)):
-            text = self.spark.read.text(self._schema_path(table)).first()[0]
-            reader = reader.schema(StructType.fromJson(json.loads(text)))
+        schema = self._read_schema(table)
+        if schema is not None:
+            reader = reader.schema(schema)
         return reader.parquet(path)
 
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
