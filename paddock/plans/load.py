@@ -116,13 +116,20 @@ def refresh_standings(wh: Warehouse, file_date: str) -> None:
     touched, from all of those seasons' rows; other seasons stay as stored."""
     results = wh.presentation.read("race_results").drop(RACE_BLOCK)
     seasons = touched_seasons(results, file_date)
-    for table, entity in (("driver_standings", ["driver_name", "driver_nationality"]),
-                          ("constructor_standings", ["team"])):
+
+    def refresh(table: str, entity: list[str]) -> None:
         fresh = refresh_seasons(results, seasons, entity)
         cols = ["race_year", *entity, "total_points", "wins", "rank"]
         wh.presentation.replace_partitions(fresh.select(*cols), table, "race_year",
                                            touched=seasons)
 
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = [pool.submit(refresh, "driver_standings", ["driver_name", "driver_nationality"]),
+                   pool.submit(refresh, "constructor_standings", ["team"])]
+        errors = [f.exception() for f in pending if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
 
 def update_calculated_results(wh: Warehouse, file_date: str,
                               clock: _dt.datetime | None = None) -> None:
