@@ -30,7 +30,7 @@ from paddock.llm.text import (WHITE_SPACE, WordCache, blocks, kept_in_worker, ra
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
-GROUP_PIECES = 1500
+GROUP_PIECES = 500
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -41,18 +41,27 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(spec)
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special_ids = special
+        self.tokenizer.encode_special_tokens = True  # special strings are set apart in words()
+        self.special_ids = {" " + t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        special = [name[1:] for name in self.special_ids]
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.cache = WordCache(self.encode_words)
         self.flat, self.used = np.zeros(1 << 16, np.int64), 0
 
     def encode_words(self, words: list[str]) -> np.ndarray:
-        """Where each word's ids start in ``flat``, and how many there are."""
+        """Where each word's ids start in ``flat``, and how many there are.
+
+        Plain Latin words need no splitting, so the model takes them directly.
+        """
         if not self.cache.index:
             self.used = 0
-        ids = [[self.special_ids[w]] if w in self.special_ids else e.ids for w, e in
-               zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True)]
+        model = self.tokenizer.model
+        ids = [[t.id for t in model.tokenize(w)] if w.isascii() and w.isalpha()
+               else [self.special_ids[w]] if w in self.special_ids else None for w in words]
+        others = [i for i, found in enumerate(ids) if found is None]
+        marked = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, encoding in zip(others, marked, strict=True):
+            ids[i] = encoding.ids
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         total = int(lengths.sum())
         if self.used + total > len(self.flat):
@@ -63,14 +72,15 @@ class WordIds:
         return np.stack([starts, lengths], axis=1)
 
     def words(self, text: str) -> list[str]:
+        """The words between white space; a special string is a word with a space before it."""
         if self.special and self.special.search(text):
             return [w for i, part in enumerate(self.special.split(text)) if part
-                    for w in ([part] if i % 2 else self.plain_words(part))]
+                    for w in ([" " + part] if i % 2 else self.plain_words(part))]
         return self.plain_words(text)
 
     @staticmethod
     def plain_words(text: str) -> list[str]:
-        text = unicodedata.normalize("NFC", text)
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # split() would drop these
             return regex.findall(f"[^{WHITE_SPACE}]+", text)
         return text.split()
