@@ -28,6 +28,7 @@ ENUMERATED = 3  # up to this many differences, pairs of parts are enumerated
 BLOCK_SETS = 600
 BLOCK_SHINGLES = 3_000_000
 BROADCAST_ROWS = 1_000_000
+KEYS = ["n_shingles", "key1", "key2"]
 
 
 @cache
@@ -73,25 +74,54 @@ def set_keys(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(pair.view(np.int64).tolist())
 
 
-def shingle_rows(docs: DataFrame, words: int, percent: int | None) -> DataFrame:
-    """``doc_id, n_shingles, key1, key2`` and the signatures, or the set itself without ``percent``."""
+def set_names(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, n_shingles, key1, key2`` of every row; equal sets have equal keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for run in blocks(batch.column("text").to_pylist()):
                 sets = distinct_shingles(run, words)
                 keys = np.array([set_keys(s) for s in sets], np.int64)
-                values = [s.view(np.int64) if percent is None else signatures(s, percent) for s in sets]
-                offsets = np.cumsum([0] + [len(v) for v in values])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(run)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(values)))],
-                    ["doc_id", "n_shingles", "key1", "key2", "members"])
+                     pa.array(keys[:, 0]), pa.array(keys[:, 1])], ["doc_id", *KEYS])
                 at += len(run)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, key1 long, key2 long, members array<long>")
+        describe, "doc_id long, n_shingles long, key1 long, key2 long")
+
+
+def texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``text`` for each stored row of ``node, doc_id`` and keys; few rows are broadcast."""
+    wanted = sets.select("node", "doc_id", *KEYS)
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").alias("d").join(wanted.alias("w"), same)
+
+
+def set_values(texts: DataFrame, words: int, percent: int | None) -> DataFrame:
+    """``node, value``: a row for each signature, or without ``percent`` one array of the set."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("node").to_numpy()
+            keys, at = np.column_stack([batch.column(k).to_numpy() for k in ("key1", "key2")]), 0
+            for run in blocks(batch.column("text").to_pylist()):
+                held = [(n, s) for n, key, s in zip(nodes[at:at + len(run)], keys[at:at + len(run)].tolist(),
+                                                    distinct_shingles(run, words), strict=True)
+                        if list(set_keys(s)) == key]  # an id may stand for several texts
+                at += len(run)
+                values = [s.view(np.int64) if percent is None else signatures(s, percent) for _, s in held]
+                sizes, own = np.array([len(v) for v in values], np.int64), np.array([n for n, _ in held], np.int64)
+                flat = pa.array(np.concatenate([*values, np.zeros(0, np.int64)]))
+                if percent is None:
+                    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.ListArray.from_arrays(offsets, flat)], ["node", "value"])
+                else:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, sizes)), flat], ["node", "value"])
+
+    return texts.select("node", "key1", "key2", "text").mapInArrow(
+        describe, "node long, value " + ("array<long>" if percent is None else "long"))
 
 
 def link_block(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,32 +188,48 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     text of fewer words is one shingle; null texts and texts without words link
     with nothing. Every row counts as a document of its own, repeated or not.
     """
-    sketches = stored(shingle_rows(docs, words, percent))
-    keys = ["n_shingles", "key1", "key2"]
-    sets = stored(sketches.where("n_shingles > 0").groupBy(*keys).agg(
-        F.min("doc_id").alias("doc_id"), F.first("members").alias("members"))
-        .withColumn("node", F.monotonically_increasing_id()))
-    signed = sets.select("node", F.explode("members").alias("signature")).repartition("signature")
-    hubs = signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    pairs = stored(signed.join(hubs, "signature").select("hub", "node").distinct())
-    wanted = sets.join(pairs.select("node").distinct(), "node", "left_semi").select(*keys, "doc_id", "node")
-    wanted = stored(wanted)
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chosen = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    members = (shingle_rows(chosen, words, None).join(wanted, [*keys, "doc_id"])
-               .groupBy("node").agg(F.first("members").alias("members")))
+    sketches = stored(set_names(docs, words))
+    sets = stored(sketches.where("n_shingles > 0").groupBy(*KEYS).agg(F.min("doc_id").alias("doc_id"))
+                  .withColumn("node", F.monotonically_increasing_id()))
+    signed = set_values(texts_of(docs, sets), words, percent).repartition("value")
+    hubs = signed.groupBy("value").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    pairs = stored(signed.join(hubs, "value").select("hub", "node").distinct())
+    wanted = stored(sets.join(pairs.select("node").distinct(), "node", "left_semi"))
+    members = (set_values(texts_of(docs, wanted), words, None)
+               .groupBy("node").agg(F.first("value").alias("members")))
     links = similar_links(pairs.join(members, "node"), percent)
     found = connected_components(links)
-    classed = sets.select(*keys, "doc_id", "node").join(found, "node", "left").withColumn(
+    classed = sets.select(*KEYS, "doc_id", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     lowest = classed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = classed.join(lowest, "component").select(*keys, F.col("node").alias("set_id"), "component_id")
-    return sketches.select("doc_id", *keys).join(classes, keys, "left").select(
+    classes = classed.join(lowest, "component").select(*KEYS, F.col("node").alias("set_id"), "component_id")
+    return sketches.select("doc_id", *KEYS).join(classes, KEYS, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "set_id")
 
 
+def without_ids(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs`` less those whose id is in the stored table ``removed``; few ids are broadcast."""
+    if removed.count() <= BROADCAST_ROWS:
+        removed = F.broadcast(removed)
+    return docs.join(removed, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document, that of the smallest id, of each class of similar documents.
+
+    Rows that repeat an id and text are kept once. Rows without an id cannot be
+    told apart and stay, as do texts without words.
+    """
+    classes = stored(similar_documents(docs, words, percent).where("doc_id IS NOT NULL"))
+    ids = classes.groupBy("doc_id").agg(F.min(F.col("component_id")).alias("first"), F.count("*").alias("n"))
+    kept = without_ids(docs, stored(ids.where("first < doc_id").select("doc_id")))
+    repeated = stored(ids.where("n > 1 AND first = doc_id").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return without_ids(kept, repeated).unionByName(again)
+
+
 def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
     return similar_documents(table(spark, folder, "documents"), words=3, percent=90).select(
