@@ -23,7 +23,7 @@ EDIT_PERCENT = 5
 LEAST_CHARACTERS = 32
 ITEMS_CHARACTERS = 8_000_000  # benchmark text that one pass over the documents looks for
 TABLE_BITS = 22
-STEP = np.uint32(0x9E3779B1)
+STEP = 0x9E3779B1
 
 
 def kept_characters() -> np.ndarray:
@@ -53,14 +53,14 @@ def reduced(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
     """A hash of the ``Q`` = 8 + 4 characters from each place on."""
-    step, two = STEP, codes.astype(np.uint32)
+    found = codes.astype(np.uint32)
     lengths = {}
     for size in (1, 2, 4):
-        two = two[:-size] * step + two[size:]
-        step = step * step
-        lengths[2 * size] = two
+        step = np.uint32(pow(STEP, size, 1 << 32))
+        found = found[:-size] * step + found[size:]
+        lengths[2 * size] = found
     eight, four = lengths[8], lengths[4]
-    return (eight[:len(four) - 8] * STEP + four[8:]) * np.uint32(0x85EBCA6B)
+    return (eight[:len(four) - 8] * np.uint32(STEP) + four[8:]) * np.uint32(0x85EBCA6B)
 
 
 def banded_edits(item: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
@@ -112,18 +112,20 @@ class Items:
         entry = np.repeat(first - (np.cumsum(last - first) - (last - first)), last - first) + np.arange((last - first).sum())
         item, diagonal = self.item[entry], np.repeat(hits, last - first) - self.place[entry]
         width = self.edits[item] + 1
-        band = diagonal // width
+        band = diagonal // width + (1 << 32)  # diagonals before a text's start count as well
         spread = 1 << 40
         regions, counts = np.unique(np.concatenate([item * spread + band + 1, item * spread + band]), return_counts=True)
         regions = regions[counts >= self.needed[regions // spread]]
         ends = np.flatnonzero(codes == 1)
         found = {}
         for region in regions.tolist():
-            which, begin = region // spread, (region % spread - 1) * (int(self.edits[region // spread]) + 1)
+            which, begin = region // spread, (region % spread - 1 - (1 << 32)) * (int(self.edits[region // spread]) + 1)
             wanted, allowed = self.codes[which], int(self.edits[which])
-            begin = max(0, begin - allowed)
+            begin -= allowed
             wide = 4 * allowed + 3
-            edits, end = banded_edits(wanted, codes[begin:begin + len(wanted) + wide], wide)
+            before = np.zeros(max(0, -begin), codes.dtype)
+            region = np.concatenate([before, codes[max(0, begin):max(0, begin + len(wanted) + wide)]])
+            edits, end = banded_edits(wanted, region, wide)
             if edits > allowed:
                 continue
             end += begin
