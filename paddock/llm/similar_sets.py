@@ -144,18 +144,21 @@ def link_block(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple
     return nodes, spread_labels(linked, nodes, nodes)[0]
 
 
-def similar_links(clusters: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that join the similar sets of each cluster, from ``hub, node, members``.
+def comparisons(pairs: DataFrame) -> DataFrame:
+    """``hub, i, j, node``: the pairs of blocks in which each member of a cluster is compared.
 
-    A large cluster is cut into blocks, and every pair of blocks is compared by
-    a task of its own.
+    ``pairs`` holds ``hub, node, n_shingles``. A cluster that is too large for one
+    task is cut into blocks by a hash of its members.
     """
-    sizes = clusters.groupBy("hub").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.size("members")) / BLOCK_SHINGLES)).cast("int").alias("n"))
-    placed = clusters.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n")).cast("int"))
-    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
-        "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "members")
+    sizes = pairs.groupBy("hub").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n"))
+    placed = pairs.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n")).cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
+        "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node")
 
+
+def similar_links(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the similar sets of each pair of blocks, from ``hub, i, j, node, members``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(group: list) -> pa.RecordBatch:
             nodes, low = link_block(np.array([g[0] for g in group]), [g[1] for g in group], percent)
@@ -197,7 +200,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     wanted = stored(sets.join(pairs.select("node").distinct(), "node", "left_semi"))
     members = (set_values(texts_of(docs, wanted), words, None)
                .groupBy("node").agg(F.first("value").alias("members")))
-    links = similar_links(pairs.join(members, "node"), percent)
+    sized = pairs.join(wanted.select("node", "n_shingles"), "node")
+    links = similar_links(comparisons(sized).join(members, "node"), percent)
     found = connected_components(links)
     classed = sets.select(*KEYS, "doc_id", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
