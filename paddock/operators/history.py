@@ -46,25 +46,21 @@ def _numbered_copies(counts: DataFrame, cols: list[str], first: Column, last: Co
                      version: int, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """One history row per copy number ``first..last`` of each distinct row.
 
-    Rows needing at most ``copies_per_task`` copies expand in place. Larger
-    runs are first cut into chunks of that size, the chunks are spread over
-    tasks, and each chunk expands on its own, so a huge group of identical
-    rows is never generated by one task.
+    The copies are cut into chunks, the chunks are spread over tasks, and each
+    chunk expands on its own, so a huge group of identical rows is never
+    generated by one task.
     """
     ranged = counts.select(*cols, first.cast("long").alias("_first"),
                            last.cast("long").alias("_last"))
-    span = F.col("_last") - F.col("_first") + 1
-    small = ranged.filter(span <= copies_per_task) \
-        .select(*cols, F.explode(F.sequence("_first", "_last")).alias(COPY_NO))
-    chunks = ranged.filter(span > copies_per_task).select(
+    chunks = ranged.select(
         *cols, "_last",
         F.explode(F.sequence(F.col("_first"), F.col("_last"), F.lit(copies_per_task).cast("long")))
         .alias("_start"))
-    big = chunks.repartition(*cols, "_start").select(
+    numbered = chunks.repartition(*cols, "_start").select(
         *cols, F.explode(F.sequence(
             F.col("_start"),
             F.least(F.col("_last"), F.col("_start") + copies_per_task - 1))).alias(COPY_NO))
-    return small.unionByName(big).select(
+    return numbered.select(
         *cols, F.col(COPY_NO).cast("int").alias(COPY_NO),
         F.lit(version).cast("int").alias(VALID_FROM), F.lit(None).cast("int").alias(VALID_TO))
 

@@ -15,8 +15,7 @@ one task. Here ranks are computed in three distributed steps:
 
 The input and the slices are checkpointed to the shared folder: slice
 numbers come from a range partitioning whose boundaries are sampled, and
-must not change if a lost executor forces a recomputation. An input whose
-counted size is under a limit skips the slicing and is ranked by one window.
+must not change if a lost executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -33,22 +32,14 @@ def _order_column(name: str, descending: bool) -> Column:
     return F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_first()
 
 
-SINGLE_TASK_LIMIT = 200_000
-
-
 def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str = "rank",
-              partition_by: Sequence[str] = (), slices: int | None = None,
-              single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
+              partition_by: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows of the same group that sort
     strictly ahead, by ``order`` = [(column, descending), ...].
 
     Descending puts NULLs last and ascending puts them first, as Spark's
     defaults do; rows with equal ordering values share a rank. Group columns
     compare NULL-equal, so a NULL group is one group.
-
-    An input of at most ``single_task_limit`` rows (counted after it is
-    checkpointed) is ranked with a plain window; larger inputs take the
-    sliced path. ``None`` always slices.
     """
     spark = df.sparkSession
     group = list(partition_by)
@@ -62,13 +53,6 @@ def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str =
     # and the final join both read it, and its values must not change between
     # the two (a recomputed floating-point sum could differ in its last bit).
     df = df.checkpoint(eager=True)
-    if single_task_limit and df.count() <= single_task_limit:
-        # Checked small: a plain window over the whole input costs one task
-        # bounded by the limit, and skips the slicing jobs.
-        ordering = [_order_column(c, d) for c, d in order]
-        spec = Window.partitionBy(*group).orderBy(*ordering) if group \
-            else Window.orderBy(*ordering)
-        return df.withColumn(rank_col, F.rank().over(spec).cast("int"))
     counts = df.groupBy(*tuple_cols).agg(F.count(F.lit(1)).alias("_n"))
     range_order = [F.col(g).asc_nulls_first() for g in group] + \
         [_order_column(c, d) for c, d in order]
@@ -111,13 +95,13 @@ def top_k_with_ties(ranked: DataFrame, rank_col: str, k: int) -> DataFrame:
 
 
 def running_totals(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
-                   value_col: str, total_col: str, count_col: str, slices: int | None = None,
-                   single_task_limit: int | None = SINGLE_TASK_LIMIT) -> DataFrame:
+                   value_col: str, total_col: str, count_col: str,
+                   slices: int | None = None) -> DataFrame:
     """Add the running sum of ``value_col`` and the running row count within
     each group, in ascending ``order_by`` order (which must be unique within a
-    group), up to and including each row.
+    group), up to and including each row. The sum is NULL until a value comes.
 
-    Like :func:`rank_rows`, a large input is cut into range slices: each
+    Like :func:`rank_rows`, the input is cut into range slices: each
     slice computes its own running totals, and the totals of the earlier
     slices of the same group are added as an offset. A group holding a large
     share of all rows therefore spans many tasks.
@@ -130,10 +114,6 @@ def running_totals(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
     checkpoint_dir(spark)
     df = df.checkpoint(eager=True)
     upto = Window.unboundedPreceding, Window.currentRow
-    if single_task_limit and df.count() <= single_task_limit:
-        spec = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(*upto)
-        return df.withColumns({total_col: F.sum(value_col).over(spec),
-                               count_col: F.count(F.lit(1)).over(spec)})
     sliced = (df.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in group],
                                     *ordering)
               .withColumn("_slice", F.spark_partition_id())
@@ -142,7 +122,7 @@ def running_totals(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
                                                F.count(F.lit(1)).alias("_c"))
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select("_slice", *group,
-                          F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off_s"),
+                          F.sum("_s").over(earlier).alias("_off_s"),
                           F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off_c"))
     within = Window.partitionBy("_slice", *group).orderBy(*ordering).rowsBetween(*upto)
     local = sliced.withColumns({"_run_s": F.sum(value_col).over(within),
@@ -153,5 +133,6 @@ def running_totals(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
         on = on & F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}"))
     return local.join(offs, on, "inner").select(
         *[F.col(f"_l.{c}").alias(c) for c in df.columns],
-        (F.col("_o._off_s") + F.col("_l._run_s")).alias(total_col),
+        F.coalesce(F.col("_o._off_s") + F.col("_l._run_s"), F.col("_o._off_s"), F.col("_l._run_s"))
+        .alias(total_col),
         (F.col("_o._off_c") + F.col("_l._run_c")).alias(count_col))

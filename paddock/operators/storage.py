@@ -1,20 +1,20 @@
 """Stored tables on plain Parquet: replace, partition replace, keyed upsert.
 
-A :class:`TableStore` keeps each table in its own folder under a root. Spark
-refuses to overwrite a table it is reading, so every change that reads its
-own target first writes the next state of the touched partitions to a fresh
-staging folder (which also cuts the plan's lineage), then overwrites only
-those partitions from there with dynamic partition overwrite. This assumes
-one writer per table and is not atomic across partitions.
-
-A partition can only be emptied by a delete; when that happens the whole
-table is rewritten from staging instead, because a dynamic overwrite leaves a
-partition with no output rows as it was.
+A :class:`TableStore` keeps each table in its own folder under a root, with one
+writer per table. A table is replaced by writing its next state beside it and
+swapping the folders once that is complete, so a failed write leaves the old
+rows readable and the next state may read the table itself.
+
+A change of some partitions is written to a staging folder first (Spark
+refuses to overwrite what it reads), then overwrites only those partitions;
+Spark removes their old files when the new ones are complete. A partition left
+without rows would stay as it was, so the whole table is replaced then.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,16 +63,18 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        """Whether the table's folder holds anything, whatever wrote it."""
+        hpath, fs = _hadoop_path(self.spark, self.path(table))
+        return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
     def _schema_path(self, table: str) -> str:
         return f"{self.path(table)}/_schema.json"
 
-    def _write_schema(self, df: DataFrame, table: str) -> None:
+    def _write_schema(self, df: DataFrame, folder: str) -> None:
         """Keep the table's schema beside its files (a name Spark's file
         listing skips), so a table whose writes held no rows stays readable.
         A few hundred bytes, written through the file system from the driver."""
-        hpath, fs = _hadoop_path(self.spark, self._schema_path(table))
+        hpath, fs = _hadoop_path(self.spark, f"{folder}/_schema.json")
         out = fs.create(hpath, True)
         try:
             out.write(bytearray(df.schema.json().encode("utf-8")))
@@ -107,12 +109,28 @@ class TableStore:
         adaptive execution splits a partition value too big for one task (a
         season holding a large share of all rows) across several.
         """
+        own = f"{self.root}/.replacing-{uuid.uuid4().hex[:12]}"
+        writer = df.write
         if partition_by:
-            _balanced(df, partition_by).write.mode("overwrite").partitionBy(partition_by) \
-                .parquet(self.path(table))
-        else:
-            df.write.mode("overwrite").parquet(self.path(table))
-        self._write_schema(df, table)
+            writer = _balanced(df, partition_by).write.partitionBy(partition_by)
+        try:
+            writer.parquet(f"{own}/next")
+            self._write_schema(df, f"{own}/next")
+            self._swap(own, self.path(table))
+        finally:
+            remove_own_folder(self.spark, own)
+
+    def _swap(self, own: str, path: str) -> None:
+        """Put ``own/next`` in the place of the folder at ``path``, which moves into ``own``."""
+        current, fs = _hadoop_path(self.spark, path)
+        after, before = (_hadoop_path(self.spark, f"{own}/{n}")[0] for n in ("next", "before"))
+        replaced = fs.exists(current)
+        if replaced and not fs.rename(current, before):
+            raise OSError(f"could not move {path}")
+        if not fs.rename(after, current):
+            if replaced:
+                fs.rename(before, current)
+            raise OSError(f"could not put the new rows of {path} in place")
 
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         where = scratch_path(self.spark, "staging")
@@ -137,11 +155,7 @@ class TableStore:
             if emptied is not None and not emptied.isEmpty():
                 kept = _anti_null_safe(self.read(table), touched.select(partition_by).distinct(),
                                        partition_by)
-                whole, where_whole = self._stage(kept.unionByName(staged))
-                try:
-                    self.overwrite(whole, table, partition_by)
-                finally:
-                    remove_own_folder(self.spark, where_whole)
+                self.overwrite(kept.unionByName(staged), table, partition_by)
             else:
                 (_balanced(staged, partition_by).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic")
@@ -151,11 +165,7 @@ class TableStore:
 
     def rewrite(self, next_state: DataFrame, table: str, partition_by: str | None = None) -> None:
         """Replace the whole table with a next state that may read the table."""
-        staged, where = self._stage(next_state)
-        try:
-            self.overwrite(staged, table, partition_by)
-        finally:
-            remove_own_folder(self.spark, where)
+        self.overwrite(next_state, table, partition_by)
 
     def upsert(self, source: DataFrame, table: str, keys: list[str], partition_by: str) -> None:
         """Keyed upsert restricted to the partitions the source touches.

@@ -67,12 +67,16 @@ def refresh_affected_seasons(spark: SparkSession, tables_dir: str,
 
 
 def race_classification(spark: SparkSession, tables_dir: str, race_year: int = 2020,
-                        race_name: str = "Abu Dhabi Grand Prix") -> DataFrame:
-    """One race's rows, highest points first (NULL points last)."""
-    rows = race_results(spark, tables_dir)
-    return rows.filter((F.col("race_year") == F.lit(race_year))
-                       & (F.col("race_name") == F.lit(race_name))) \
-        .orderBy(F.col("points").desc_nulls_last())
+                        race_name: str | None = None) -> DataFrame:
+    """One race's rows (by default the season's last race), highest points
+    first (NULL points last)."""
+    season = race_results(spark, tables_dir).filter(F.col("race_year") == F.lit(race_year))
+    if race_name is None:
+        last = season.filter("race_name IS NOT NULL").agg(F.max(F.struct("race_date", "race_name")).alias("last"))
+        rows = season.join(F.broadcast(last), F.col("race_name") == F.col("last.race_name")).drop("last")
+    else:
+        rows = season.filter(F.col("race_name") == F.lit(race_name))
+    return rows.orderBy(F.col("points").desc_nulls_last())
 
 
 def season_totals(spark: SparkSession, tables_dir: str, race_year: int = 2020) -> DataFrame:
@@ -193,7 +197,9 @@ FROM standings a JOIN standings c ON a.driver_name = c.driver_name
 WHERE a.race_year = 2018 AND c.race_year = 2020""")
 
 RACE_CLASSIFICATION_SQL = _rr("SELECT * FROM race_results WHERE race_year = 2020 "
-                              "AND race_name = 'Abu Dhabi Grand Prix' ORDER BY points DESC NULLS LAST")
+                              "AND race_name = (SELECT race_name FROM race_results WHERE race_year = 2020 "
+                              "AND race_name IS NOT NULL ORDER BY race_date DESC NULLS LAST, race_name DESC "
+                              "LIMIT 1) ORDER BY points DESC NULLS LAST")
 
 SEASON_RESULTS_SQL = _rr("SELECT * FROM race_results WHERE race_year = 2020")
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.changes import delete_where, insert_missing, unique_by_key, upsert_audited
-from paddock.operators.history import VersionedTable, history_adopt
+from paddock.operators.history import VersionedTable
 from paddock.operators.storage import TableStore
 from paddock.session import scratch_path
 
@@ -99,8 +99,11 @@ def drivers_audited_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_adopt_path(spark: SparkSession, path: str) -> DataFrame:
     """Start a version history from a plain Parquet table at ``path``: its
-    rows (repeats kept) become version 0."""
-    return _history_out(history_adopt(spark.read.parquet(path)))
+    rows (repeats kept) become version 0, which the commits list records."""
+    rows = spark.read.parquet(path)
+    table = VersionedTable(TableStore(spark, scratch_path(spark, "adopted")), "adopted", rows.schema)
+    table.adopt(rows, _dt.datetime.now())
+    return _history_out(table.history())
 
 
 def history_record(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,14 +33,11 @@ def batch_date_from_path() -> Column:
     return F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1)
 
 
-def feed_stream(spark: SparkSession, landing_root: str, feed: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
     """A streaming DataFrame of one feed's rows from every arriving batch
     folder, with the batch date as ``file_date``."""
     spec = FEEDS[feed]
     reader = spark.readStream.schema(spec.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{landing_root.rstrip('/')}/*/{spec.location}"
     if spec.fmt == "csv":
         stream = reader.csv(path, header=spec.header, ignoreLeadingWhiteSpace=False,

@@ -1,6 +1,6 @@
 """Distributed ranking against a brute-force rank, with ties and NULLs."""
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from helpers import assert_same_rows, rows_of
@@ -35,12 +35,10 @@ row = st.tuples(st.sampled_from(["a", "b", None]), values, values)
 @given(st.lists(row, min_size=0, max_size=40))
 def test_rank_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g STRING, x INT, y INT")
-    for limit in (None, 1000):
-        got = rank_rows(df, [("x", True), ("y", True)], "rank", partition_by=["g"], slices=3,
-                        single_task_limit=limit)
-        assert_same_rows(rows_of(got), brute_rank(rows, 0, [(1, True), (2, True)]))
-        glob = rank_rows(df, [("x", False)], "r", slices=4, single_task_limit=limit)
-        assert_same_rows(rows_of(glob), brute_rank(rows, None, [(1, False)]))
+    got = rank_rows(df, [("x", True), ("y", True)], "rank", partition_by=["g"], slices=3)
+    assert_same_rows(rows_of(got), brute_rank(rows, 0, [(1, True), (2, True)]))
+    glob = rank_rows(df, [("x", False)], "r", slices=4)
+    assert_same_rows(rows_of(glob), brute_rank(rows, None, [(1, False)]))
 
 
 def test_top_k_keeps_ties(spark):
@@ -50,13 +48,16 @@ def test_top_k_keeps_ties(spark):
     assert sorted(r["r"] for r in ranked.collect()) == [1, 1, 3, 4]
 
 
-def test_running_totals_match_brute_force(spark):
-    rows = [("a" if i % 3 else None, i, float(i % 7)) for i in range(60)]
-    df = spark.createDataFrame(rows, "g STRING, o INT, v DOUBLE")
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", None]), st.one_of(st.none(), st.integers(0, 9))), max_size=60))
+@example([("a", 1)] * 10 + [("a", None)] * 30)
+@example([("a", None)] * 30 + [("a", 1)] * 10)
+def test_running_totals_match_brute_force(spark, values):
+    rows = [(g, i, v) for i, (g, v) in enumerate(values)]
     expected = []
     for g, o, v in rows:
-        before = [r for r in rows if r[0] == g and r[1] <= o]
-        expected.append((g, o, v, sum(r[2] for r in before), len(before)))
-    for limit in (None, 1000):
-        got = running_totals(df, ["g"], ["o"], "v", "total", "n", slices=5, single_task_limit=limit)
-        assert_same_rows(rows_of(got), expected)
+        before = [r[2] for r in rows if r[0] == g and r[1] <= o]
+        known = [b for b in before if b is not None]
+        expected.append((g, o, v, sum(known) if known else None, len(before)))
+    df = spark.createDataFrame(rows, "g STRING, o INT, v INT")
+    assert_same_rows(rows_of(running_totals(df, ["g"], ["o"], "v", "total", "n", slices=5)), expected)
