@@ -28,6 +28,7 @@ ENUMERATED = 3  # up to this many differences, pairs of parts are enumerated
 BLOCK_SETS = 600
 BLOCK_SHINGLES = 3_000_000
 BROADCAST_ROWS = 1_000_000
+SET_BYTES = 5
 KEYS = ["n_shingles", "key1", "key2"]
 
 
@@ -100,8 +101,19 @@ def texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").alias("d").join(wanted.alias("w"), same)
 
 
+def shortened(shingles: np.ndarray) -> bytes:
+    """A set with the lowest 40 bits of each hash, enough to compare two sets."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES]).tobytes()
+
+
+def restored(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // SET_BYTES, 8), np.uint8)
+    wide[:, :SET_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SET_BYTES)
+    return wide.view("<u8").ravel()
+
+
 def set_values(texts: DataFrame, words: int, percent: int | None) -> DataFrame:
-    """``node, value``: a row for each signature, or without ``percent`` one array of the set."""
+    """``node, value``: a row for each signature, or without ``percent`` one shortened set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch.column("node").to_numpy()
@@ -111,17 +123,16 @@ def set_values(texts: DataFrame, words: int, percent: int | None) -> DataFrame:
                                                     distinct_shingles(run, words), strict=True)
                         if list(set_keys(s)) == key]  # an id may stand for several texts
                 at += len(run)
-                values = [s.view(np.int64) if percent is None else signatures(s, percent) for _, s in held]
-                sizes, own = np.array([len(v) for v in values], np.int64), np.array([n for n, _ in held], np.int64)
-                flat = pa.array(np.concatenate([*values, np.zeros(0, np.int64)]))
+                own = np.array([n for n, _ in held], np.int64)
                 if percent is None:
-                    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.ListArray.from_arrays(offsets, flat)], ["node", "value"])
+                    columns = [own, pa.array([shortened(s) for _, s in held], pa.binary())]
                 else:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, sizes)), flat], ["node", "value"])
+                    values = [signatures(s, percent) for _, s in held]
+                    columns = [np.repeat(own, [len(v) for v in values]), np.concatenate([*values, np.zeros(0, np.int64)])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "value"])
 
     return texts.select("node", "key1", "key2", "text").mapInArrow(
-        describe, "node long, value " + ("array<long>" if percent is None else "long"))
+        describe, "node long, value " + ("binary" if percent is None else "long"))
 
 
 def link_block(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,15 +178,13 @@ def similar_links(dealt: DataFrame, percent: int) -> DataFrame:
 
         key, group = None, []
         for batch in batches:
-            members = batch.column("members")
-            keys = zip(*(batch.column(c).to_pylist() for c in ("hub", "i", "j", "node")), strict=True)
-            values, offsets = members.values.to_numpy(), members.offsets.to_numpy()
-            for row, (*now, node) in enumerate(keys):
+            keys = zip(*(batch.column(c).to_pylist() for c in ("hub", "i", "j", "node", "members")), strict=True)
+            for *now, node, members in keys:
                 if now != key:
                     if len(group) > 1:
                         yield links(group)
                     key, group = now, []
-                group.append((node, values[offsets[row]:offsets[row + 1]].copy()))
+                group.append((node, restored(members)))
         if len(group) > 1:
             yield links(group)
 
