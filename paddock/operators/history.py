@@ -149,12 +149,18 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """History rows; stored partitioned by ``valid_to`` so that a commit
-        rewrites only the current rows, never the closed ones."""
-        if not self.store.exists(self._history_name):
+        rewrites only the current rows, never the closed ones.
+
+        What a version opened or closed counts once its commit is recorded: a
+        commit that stopped half-way leaves the table as it was before.
+        """
+        last = self.last_version()
+        if last is None or not self.store.exists(self._history_name):
             empty = self.spark.createDataFrame([], self.schema)
             return history_adopt(empty)
-        return self.store.read(self._history_name) \
-            .withColumn(VALID_TO, F.col(VALID_TO).cast("int"))
+        closed = F.when(F.col(VALID_TO) <= last, F.col(VALID_TO)).cast("int")
+        return self.store.read(self._history_name).filter(F.col(VALID_FROM) <= last) \
+            .withColumn(VALID_TO, closed)
 
     def commits(self) -> DataFrame:
         if not self.store.exists(self._commits_name):
@@ -187,8 +193,14 @@ class VersionedTable:
         typed = next_state.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
         current = self.history().filter(F.col(VALID_TO).isNull())
         recorded = history_record(current, typed, version)
-        open_rows = self.spark.createDataFrame([(None,)], f"{VALID_TO} INT")
-        self.store.replace_partitions(recorded, self._history_name, VALID_TO, touched=open_rows)
+        if last is None:
+            self.store.rewrite(recorded, self._history_name, VALID_TO)
+        else:
+            stored = self.store.read(self._history_name)
+            stopped = not stored.filter(F.col(VALID_TO) == version).isEmpty()
+            replaced = self.spark.createDataFrame([(None,)] + [(version,)] * stopped,
+                                                  f"{VALID_TO} INT")
+            self.store.replace_partitions(recorded, self._history_name, VALID_TO, touched=replaced)
         self._append_commit(version, committed_at, operation)
         return version
 
@@ -217,20 +229,20 @@ class VersionedTable:
     def purge(self, retain_hours: float, now: _dt.datetime) -> None:
         """Discard closed history rows whose closing version was committed
         before ``now - retain_hours``; versions that needed them become
-        unreadable. Current rows always stay."""
+        unreadable, which is recorded before any row goes. Current rows always
+        stay."""
         cutoff = now - _dt.timedelta(hours=retain_hours)
         commits = self.commits()
-        closing = commits.select(F.col("version").alias(VALID_TO),
+        following = commits.select((F.col("version") - 1).alias("version"),
+                                   F.col("committed_at").alias("_next_at"))
+        self.store.rewrite(commits.join(following, "version", "left").select(
+            "version", "committed_at", "operation",
+            (F.col("purged") | F.coalesce(F.col("_next_at") < F.lit(cutoff).cast("timestamp"),
+                                          F.lit(False))).alias("purged")), self._commits_name)
+        closing = self.commits().select(F.col("version").alias(VALID_TO),
                                  F.col("committed_at").alias("_closed_at"))
         history = self.history()
         kept = history.join(closing, VALID_TO, "left").filter(
             F.col(VALID_TO).isNull() | (F.col("_closed_at") >= F.lit(cutoff).cast("timestamp"))
         ).select(*history.columns)
-        following = commits.select((F.col("version") - 1).alias("version"),
-                                   F.col("committed_at").alias("_next_at"))
-        marked = commits.join(following, "version", "left").select(
-            "version", "committed_at", "operation",
-            (F.col("purged") | F.coalesce(F.col("_next_at") < F.lit(cutoff).cast("timestamp"),
-                                          F.lit(False))).alias("purged"))
         self.store.rewrite(kept, self._history_name, VALID_TO)
-        self.store.rewrite(marked, self._commits_name)

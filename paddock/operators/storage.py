@@ -171,14 +171,34 @@ class TableStore:
         """Keyed upsert restricted to the partitions the source touches.
 
         Matched rows are replaced, new keys inserted, every other row stays.
-        Correct as long as a key never moves between partitions.
+        Correct as long as a key never moves between partitions. The source is
+        computed once and staged; the names of its partitions then limit the
+        scan of the stored table to their folders.
         """
         if not self.exists(table):
             self.overwrite(source, table, partition_by)
             return
-        touched = source.select(partition_by).distinct()
-        target = self.read(table).join(touched, on=partition_by, how="left_semi")
-        self.replace_partitions(upsert_all(target, source, keys), table, partition_by)
+        staged, where = self._stage(source)
+        try:
+            target = self.read_partitions(table, staged, partition_by)
+            self.replace_partitions(upsert_all(target, staged, keys), table, partition_by)
+        finally:
+            remove_own_folder(self.spark, where)
+
+    def read_partitions(self, table: str, touched: DataFrame, partition_by: str) -> DataFrame:
+        """The stored rows of the partitions that ``touched`` names, found by a
+        literal filter. Only the partition values pass through the driver,
+        which lists the same folders to plan the scan."""
+        values = [r[0] for r in touched.select(partition_by).distinct().collect()]
+        wanted = F.col(partition_by).isin([v for v in values if v is not None])
+        if None in values:
+            wanted = wanted | F.col(partition_by).isNull()
+        return self.read(table).filter(wanted)
+
+    def clear(self, table: str) -> None:
+        """Leave the table without rows; nothing happens when it is absent."""
+        if self.exists(table):
+            self.overwrite(self.read(table).limit(0), table)
 
     def row_count(self, table: str) -> DataFrame:
         """A one-row DataFrame: (table_name, rows)."""

@@ -10,7 +10,7 @@ so a driver holding a large share of all laps costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
@@ -245,3 +245,38 @@ QUALIFYING_GAP_TO_POLE_SQL = (
     "b.best_ms - p.pole_ms AS gap_ms, (b.best_ms - p.pole_ms) * 100.0 / p.pole_ms AS gap_pct "
     "FROM best b JOIN (SELECT race_id, min(best_ms) AS pole_ms FROM best GROUP BY race_id) p "
     "ON p.race_id = b.race_id")
+
+
+def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per circuit and season: the fastest recorded race lap, its driver as time
+    sheets print names (in capitals; of equal laps, the earliest race's, then
+    the earliest lap's), and whether it beat every earlier season's there."""
+    laps = processed(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
+    races = batch_snapshot(spark, tables_dir, "races").select("race_id", "race_year", "circuit_id")
+    drivers = batch_snapshot(spark, tables_dir, "drivers") \
+        .select("driver_id", F.upper("name").alias("driver"))
+    best = (laps.join(races, "race_id").groupBy("circuit_id", "race_year")
+            .agg(F.min(F.struct("milliseconds", "race_id", "lap", "driver_id")).alias("best"))
+            .select("circuit_id", "race_year", "best.*"))
+    earlier = Window.partitionBy("circuit_id").orderBy("race_year") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    record = F.min("milliseconds").over(earlier)
+    return (best.withColumn("new_record", record.isNull() | (F.col("milliseconds") < record))
+            .join(drivers, "driver_id", "left")
+            .select("circuit_id", "race_year", "race_id", "lap", "driver_id", "driver",
+                    "milliseconds", "new_record"))
+
+
+CIRCUIT_LAP_RECORDS_SQL = f"""
+WITH best AS (
+    SELECT ra.circuitId AS circuit_id, ra.year AS race_year, l.race_id, l.lap, l.driver_id,
+           l.milliseconds
+    FROM {_LAPS} l JOIN {_latest('races')} ra ON ra.raceId = l.race_id
+    WHERE l.milliseconds IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ra.circuitId, ra.year
+                               ORDER BY l.milliseconds, l.race_id, l.lap, l.driver_id) = 1)
+SELECT b.circuit_id, b.race_year, b.race_id, b.lap, b.driver_id,
+       upper(d.name.forename || ' ' || d.name.surname) AS driver, b.milliseconds,
+       NOT EXISTS (SELECT 1 FROM best e WHERE e.circuit_id = b.circuit_id
+                   AND e.race_year < b.race_year AND e.milliseconds <= b.milliseconds) AS new_record
+FROM best b LEFT JOIN {_latest('drivers')} d ON d.driverId = b.driver_id"""

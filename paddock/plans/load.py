@@ -12,6 +12,7 @@ the seasons the batch touched.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,7 +24,8 @@ from paddock.operators.changes import delete_where, upsert_audited
 from paddock.operators.storage import TableStore
 from paddock.plans.derive import (CALCULATED_KEY, CALCULATED_SCHEMA, RACE_RESULTS_COLUMNS,
                                   RACE_RESULTS_KEY, enrich_results, in_top_places,
-                                  refresh_seasons, scored_results, touched_seasons)
+                                  refresh_seasons, scored_results, season_standings,
+                                  touched_seasons)
 from paddock.plans.tables import PROCESSED, RACE_BLOCK, race_block, shape_batch
 from paddock.sources.feeds import FEED_ORDER, read_feed
 
@@ -98,55 +100,68 @@ def ingest_batch(wh: Warehouse, raw_root: str, file_date: str, data_source: str,
     return wh.table_counts([(wh.processed, feed) for feed in FEED_ORDER])
 
 
-def update_race_results(wh: Warehouse, file_date: str, clock: _dt.datetime | None = None) -> None:
-    """Enrich the batch's results with the current snapshots and upsert them
-    into race_results by (race, driver)."""
+def loaded_batch(wh: Warehouse, file_date: str) -> dict[str, DataFrame]:
+    """The results that a batch wrote and the current snapshots, by feed name."""
     p = wh.processed
-    batch = p.read("results").filter(F.col("file_date") == F.lit(file_date))
-    enriched = enrich_results(batch, p.read("races"), p.read("circuits"), p.read("drivers"),
-                              p.read("constructors"))
+    return {"results": p.read("results").filter(F.col("file_date") == F.lit(file_date)),
+            **{feed: p.read(feed) for feed in ("races", "circuits", "drivers", "constructors")}}
+
+
+def update_race_results(wh: Warehouse, batch: Mapping[str, DataFrame], file_date: str,
+                        clock: _dt.datetime | None = None) -> None:
+    """Enrich a batch's results with its snapshots and upsert them into
+    race_results by (race, driver)."""
+    enriched = enrich_results(batch["results"], batch["races"], batch["circuits"],
+                              batch["drivers"], batch["constructors"])
     rows = (enriched.withColumns({"file_date": F.lit(file_date), "created_date": load_time(clock)})
             .select(*RACE_RESULTS_COLUMNS)
             .withColumn(RACE_BLOCK, race_block(F.col("race_id"))))
     wh.presentation.upsert(rows, "race_results", RACE_RESULTS_KEY, RACE_BLOCK)
 
 
+STANDING_ENTITIES = {"driver_standings": ["driver_name", "driver_nationality"],
+                     "constructor_standings": ["team"]}
+
+
+def store_standings(store: TableStore, table: str, results: DataFrame,
+                    seasons: DataFrame | None = None) -> None:
+    """Replace whole seasons of stored standings, computed from all of their
+    rows in ``results``: the given seasons, or every season."""
+    entity = STANDING_ENTITIES[table]
+    fresh = season_standings(results, entity) if seasons is None \
+        else refresh_seasons(results, seasons, entity)
+    store.replace_partitions(fresh.select("race_year", *entity, "total_points", "wins", "rank"),
+                             table, "race_year", touched=seasons)
+
+
 def refresh_standings(wh: Warehouse, file_date: str) -> None:
     """Recompute driver and constructor standings for the seasons the batch
     touched, from all of those seasons' rows; other seasons stay as stored."""
     results = wh.presentation.read("race_results").drop(RACE_BLOCK)
     seasons = touched_seasons(results, file_date)
 
-    def refresh(table: str, entity: list[str]) -> None:
-        fresh = refresh_seasons(results, seasons, entity)
-        cols = ["race_year", *entity, "total_points", "wins", "rank"]
-        wh.presentation.replace_partitions(fresh.select(*cols), table, "race_year",
-                                           touched=seasons)
-
     with ThreadPoolExecutor(max_workers=2) as pool:
-        pending = [pool.submit(refresh, "driver_standings", ["driver_name", "driver_nationality"]),
-                   pool.submit(refresh, "constructor_standings", ["team"])]
+        pending = [pool.submit(store_standings, wh.presentation, table, results, seasons)
+                   for table in STANDING_ENTITIES]
         errors = [f.exception() for f in pending if f.exception() is not None]
     if errors:
         raise errors[0]
 
 
-def update_calculated_results(wh: Warehouse, file_date: str,
+def update_calculated_results(wh: Warehouse, batch: Mapping[str, DataFrame],
                               clock: _dt.datetime | None = None) -> None:
-    """Score the batch's top-ten finishes and merge them with audit stamps.
+    """Score a batch's top-ten finishes and merge them with audit stamps.
 
     A matched key takes the new position, points and score and an update
     stamp; a new key is inserted with a creation stamp; a key whose new
     result is outside the top ten (or unclassified) is deleted.
     """
-    p = wh.processed
-    batch = p.read("results").filter(F.col("file_date") == F.lit(file_date))
-    scored = scored_results(batch, p.read("races"), p.read("drivers"), p.read("constructors"))
+    scored = scored_results(batch["results"], batch["races"], batch["drivers"],
+                            batch["constructors"])
     table = "calculated_race_results"
     seasons = scored.select("race_year").distinct()
     store = wh.presentation
-    target = store.read(table).join(seasons, "race_year", "left_semi") if store.exists(table) \
-        else None
+    target = store.read_partitions(table, seasons, "race_year") if store.exists(table) else None
     top = scored.filter(in_top_places())
     dropped = scored.filter(~in_top_places()).select(*CALCULATED_KEY)
     schema = wh.spark.createDataFrame([], CALCULATED_SCHEMA).schema
@@ -171,12 +186,12 @@ def derive_batch(wh: Warehouse, file_date: str, clock: _dt.datetime | None = Non
     recomputed from it.
     """
     def results_then_standings() -> None:
-        update_race_results(wh, file_date, clock)
+        update_race_results(wh, loaded_batch(wh, file_date), file_date, clock)
         refresh_standings(wh, file_date)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         pending = [pool.submit(results_then_standings),
-                   pool.submit(update_calculated_results, wh, file_date, clock)]
+                   pool.submit(update_calculated_results, wh, loaded_batch(wh, file_date), clock)]
         errors = [f.exception() for f in pending if f.exception() is not None]
     if errors:
         raise errors[0]
@@ -185,11 +200,15 @@ def derive_batch(wh: Warehouse, file_date: str, clock: _dt.datetime | None = Non
 def rebuild_layers(spark: SparkSession, raw_root: str, warehouse_root: str,
                    file_dates: list[str], data_source: str,
                    clock: _dt.datetime | None = None) -> DataFrame:
-    """Build both layers from empty in ``warehouse_root`` (a new folder) by
-    replaying every batch in date order: load, then derive. A stopped run is
-    redone from scratch in a new folder, so it always ends in the same state.
-    Returns the row count of each of the twelve tables."""
+    """Empty both layers under ``warehouse_root``, then replay every batch in
+    date order: load, then derive. Whatever an earlier or stopped run left
+    there, the tables end in the same state. Returns the row count of each of
+    the twelve tables."""
     wh = Warehouse(spark, warehouse_root)
+    for feed in FEED_ORDER:
+        wh.processed.clear(feed)
+    for table in PRESENTATION_TABLES:
+        wh.presentation.clear(table)
     for file_date in sorted(file_dates):
         ingest_batch(wh, raw_root, file_date, data_source, clock)
         derive_batch(wh, file_date, clock)

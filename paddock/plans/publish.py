@@ -6,16 +6,18 @@ work folder, so reruns never collide with an earlier run's tables.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score
-from paddock.operators.changes import update_where
+from paddock.operators.changes import delete_where, update_where
+from paddock.operators.history import VersionedTable
 from paddock.operators.storage import TableStore
-from paddock.plans.derive import race_results_state
-from paddock.plans.tables import RACE_BLOCK, RawFeeds, fact_state, race_block
+from paddock.plans.derive import RACE_RESULTS_COLUMNS, race_results_state, touched_seasons
+from paddock.plans.tables import RACE_BLOCK, RawFeeds, batch_dates, fact_state, race_block
 from paddock.session import scratch_path
 from paddock.sources import catalog
 
@@ -72,10 +74,9 @@ def season_results_views(spark: SparkSession, tables_dir: str, race_year: int =
     db = _database(spark, "season_views")
     rows = _race_results(spark, tables_dir)
     catalog.write_managed_table(rows, f"{db}.race_results")
-    season = spark.table(f"{db}.race_results").filter(F.col("race_year") == F.lit(race_year))
     suffix = db.split("_")[-1]
     return catalog.define_views(
-        spark, season, f"v_race_results_{suffix}", f"gv_race_results_{suffix}",
+        spark, f"v_race_results_{suffix}", f"gv_race_results_{suffix}",
         f"{db}.pv_race_results",
         f"SELECT * FROM {db}.race_results WHERE race_year = {int(race_year)}")
 
@@ -96,32 +97,62 @@ def append_driver_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def _stored_results(spark: SparkSession, tables_dir: str) -> tuple[TableStore, str]:
-    store = TableStore(spark, scratch_path(spark, "results-store"))
-    results = fact_state(RawFeeds.from_parquet_folder(spark, tables_dir), "results") \
-        .withColumn(RACE_BLOCK, race_block(F.col("race_id")))
-    store.overwrite(results, "results", RACE_BLOCK)
-    return store, "results"
+def versioned_results(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    """The processed results as version 0 of a table that keeps its history."""
+    results = fact_state(RawFeeds.from_parquet_folder(spark, tables_dir), "results")
+    table = VersionedTable(TableStore(spark, scratch_path(spark, "results-store")), "results",
+                           results.schema)
+    table.adopt(results, _now())
+    return table
+
+
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
+def rescore(table: VersionedTable) -> None:
+    """Give top-ten finishes 11 - position points, as a new version of ``table``."""
+    table.commit(update_where(table.current(), F.col("position") <= 10,
+                              {"points": position_score(F.col("position"))}), "UPDATE", _now())
+
+
+def drop_low_finishes(table: VersionedTable) -> None:
+    """Delete finishes worse than tenth, as a new version of ``table``."""
+    table.commit(delete_where(table.current(), F.col("position") > 10), "DELETE", _now())
 
 
 def rescore_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored results updated in place: top-ten finishes get 11 - position
-    points, all other rows keep theirs; the table is stored anew."""
-    store, table = _stored_results(spark, tables_dir)
-    current = store.read(table)
-    updated = update_where(current, F.col("position") <= 10,
-                           {"points": position_score(F.col("position"))})
-    store.rewrite(updated, table, RACE_BLOCK)
-    return store.read(table).select(*CHANGED_RESULT_COLUMNS)
+    """Stored results after an update: top-ten finishes get 11 - position
+    points, all other rows keep theirs. The state before stays readable as
+    the version before."""
+    table = versioned_results(spark, tables_dir)
+    rescore(table)
+    return table.current().select(*CHANGED_RESULT_COLUMNS)
 
 
 def delete_low_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored results without finishes worse than tenth (unclassified rows
-    stay); race partitions left empty disappear."""
-    from paddock.plans.load import delete_rows
-    store, table = _stored_results(spark, tables_dir)
-    delete_rows(store, table, F.col("position") > 10, RACE_BLOCK)
-    return store.read(table).select(*CHANGED_RESULT_COLUMNS)
+    stay). The state before stays readable as the version before."""
+    table = versioned_results(spark, tables_dir)
+    drop_low_finishes(table)
+    return table.current().select(*CHANGED_RESULT_COLUMNS)
+
+
+def season_partitions_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """race_results as a catalog table with a folder for each season, kept up
+    to date for SQL users: each batch drops the seasons it touches and appends
+    them anew, and all other seasons' files stay as they are."""
+    feeds = RawFeeds.from_parquet_folder(spark, tables_dir)
+    table = f"{_database(spark, 'season_partitions')}.race_results"
+    for file_date in batch_dates(feeds):
+        state = race_results_state(feeds, up_to=file_date)
+        changed = state.join(touched_seasons(state, file_date), "race_year", "left_semi") \
+            .select(state.columns).filter("race_year IS NOT NULL")
+        if not spark.catalog.tableExists(table):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema)
+            catalog.declare_table(spark, table, columns, "race_year")
+        catalog.drop_partitions_append(spark, table, changed, "race_year")
+    return spark.table(table).select(*RACE_RESULTS_COLUMNS)
 
 
 # The same results stated in SQL (DuckDB over the raw feed tables), for tests.

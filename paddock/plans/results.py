@@ -54,18 +54,6 @@ def batch_seasons(spark: SparkSession, tables_dir: str, file_date: str | None =
     return derive.touched_seasons(derive.race_results_state(feeds, up_to=b), b)
 
 
-def refresh_affected_seasons(spark: SparkSession, tables_dir: str,
-                             file_date: str | None = None) -> DataFrame:
-    """Driver standings recomputed for just the seasons batch ``file_date``
-    touched (default: the latest), from all of those seasons' rows."""
-    feeds = _feeds(spark, tables_dir)
-    b = file_date or last_batch(feeds)
-    state = derive.race_results_state(feeds, up_to=b)
-    seasons = derive.touched_seasons(state, b)
-    return derive.refresh_seasons(state, seasons, ["driver_name", "driver_nationality"]) \
-        .select(*STANDING_COLUMNS)
-
-
 def race_classification(spark: SparkSession, tables_dir: str, race_year: int = 2020,
                         race_name: str | None = None) -> DataFrame:
     """One race's rows (by default the season's last race), highest points

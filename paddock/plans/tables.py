@@ -188,6 +188,18 @@ def fact_state(feeds: RawFeeds, feed: str, up_to: str | None = None) -> DataFram
     return keep_last_by(batches, PROCESSED[feed].store_key, ["file_date"])
 
 
+def batch_dates(feeds: RawFeeds, feed: str = "results") -> list[str]:
+    """The dates of a feed's batches, in order (one value for each batch)."""
+    return [r[0] for r in feeds[feed].select("file_date").distinct()
+            .filter("file_date IS NOT NULL").orderBy("file_date").collect()]
+
+
+def batch_tables(feeds: RawFeeds, file_date: str) -> dict[str, DataFrame]:
+    """One batch's results and snapshots as processed tables, by feed name."""
+    return {feed: shape_batch(feed, feeds[feed].filter(F.col("file_date") == F.lit(file_date)))
+            for feed in ("results", "races", "circuits", "drivers", "constructors")}
+
+
 def last_batch(feeds: RawFeeds, feed: str = "circuits") -> str:
     """The latest batch date present (a single-row aggregate)."""
     return feeds[feed].agg(F.max("file_date")).first()[0]

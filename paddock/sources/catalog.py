@@ -106,9 +106,11 @@ def register_location(spark: SparkSession, table: str, path: str,
     return spark.table(table)
 
 
-def declare_table(spark: SparkSession, table: str, schema: str) -> None:
+def declare_table(spark: SparkSession, table: str, schema: str,
+                  partition_by: str | None = None) -> None:
     """Declare an empty Parquet table with a fixed schema."""
-    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet")
+    layout = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet{layout}")
 
 
 def insert_by_position(df: DataFrame, table: str) -> None:
@@ -117,14 +119,15 @@ def insert_by_position(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=False)
 
 
-def define_views(spark: SparkSession, query_frame: DataFrame, session_view: str,
-                 global_view: str, stored_view: str, stored_sql: str) -> DataFrame:
-    """Define a session view and an application-wide view of a DataFrame, and
-    a view stored in the catalog from SQL over catalog tables. Returns the
-    stored view's rows."""
-    query_frame.createOrReplaceTempView(session_view)
-    query_frame.createOrReplaceGlobalTempView(global_view)
-    spark.sql(f"CREATE OR REPLACE VIEW {stored_view} AS {stored_sql}")
+def define_views(spark: SparkSession, session_view: str, global_view: str, stored_view: str,
+                 query: str) -> DataFrame:
+    """Define a session view, an application-wide view and a view stored in
+    the catalog, all from the text of a query over catalog tables, so each
+    reads the tables as they stand when it is queried. Returns the stored
+    view's rows."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {session_view} AS {query}")
+    spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {global_view} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {stored_view} AS {query}")
     return spark.table(stored_view)
 
 
@@ -146,7 +149,7 @@ def drop_partitions_append(spark: SparkSession, table: str, rows: DataFrame,
     DDL; they are the partitions of one change, not the data.
     """
     values = [r[0] for r in rows.select(partition_by).distinct().collect()]
-    for value in values:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
-                  f"({partition_by} = {_sql_literal(value)})")
+    if values:
+        named = ", ".join(f"PARTITION ({partition_by} = {_sql_literal(v)})" for v in values)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {named}")
     insert_by_position(partition_column_last(rows, partition_by), table)

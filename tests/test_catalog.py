@@ -65,8 +65,7 @@ def test_positional_appends_keep_duplicates(spark, db):
 def test_views_of_three_kinds(spark, db):
     df = spark.createDataFrame([(1, 2020), (2, 2019)], "id INT, race_year INT")
     catalog.write_managed_table(df, f"{db}.rr")
-    season = spark.table(f"{db}.rr").filter(F.col("race_year") == 2020)
-    out = catalog.define_views(spark, season, "v_rr", "gv_rr", f"{db}.pv_rr",
+    out = catalog.define_views(spark, "v_rr", "gv_rr", f"{db}.pv_rr",
                                f"SELECT * FROM {db}.rr WHERE race_year = 2020")
     assert rows_of(out) == [(1, 2020)]
     other = spark.newSession()
@@ -74,6 +73,16 @@ def test_views_of_three_kinds(spark, db):
     assert other.table(f"{db}.pv_rr").count() == 1
 
 
+def test_views_follow_an_overwrite(spark, db):
+    catalog.write_managed_table(spark.createDataFrame([(1, 2020)], "id INT, race_year INT"),
+                                f"{db}.seasons")
+    catalog.define_views(spark, "v_seasons", "gv_seasons", f"{db}.pv_seasons",
+                         f"SELECT * FROM {db}.seasons WHERE race_year = 2020")
+    spark.sql(f"INSERT OVERWRITE {db}.seasons VALUES (7, 2020), (8, 2020), (9, 2019)")
+    for view in ("v_seasons", "global_temp.gv_seasons", f"{db}.pv_seasons"):
+        assert sorted(r["id"] for r in spark.table(view).collect()) == [7, 8]
+
+
 def test_drop_partitions_then_append(spark, db):
     df = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (3, 20, "c")],
                                "id INT, race_id INT, v STRING")

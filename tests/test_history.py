@@ -95,3 +95,46 @@ def test_large_copy_groups_expand_in_chunks(spark):
     h = history_adopt(rows, copies_per_task=100)
     assert h.count() == 2501
     assert sorted(r[0] for r in h.filter("k = 1").select("copy_no").collect()) == list(range(1, 2501))
+
+
+def small_table(spark, tmp_path):
+    return VersionedTable(TableStore(spark, str(tmp_path)), "t", "k INT, v STRING")
+
+
+def test_a_stopped_commit_leaves_no_trace(spark, tmp_path, monkeypatch):
+    table = small_table(spark, tmp_path)
+    first = spark.createDataFrame([(1, "a"), (2, "b")], table.schema)
+    table.commit(first, "MERGE", dt.datetime(2021, 1, 1))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(table, "_append_commit", stop)
+        with pytest.raises(RuntimeError):
+            table.commit(spark.createDataFrame([(1, "x"), (3, "c")], table.schema), "MERGE",
+                         dt.datetime(2021, 1, 2))
+    assert_same_rows(rows_of(table.current()), [(1, "a"), (2, "b")])
+    table.commit(spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], table.schema), "MERGE",
+                 dt.datetime(2021, 1, 3))
+    assert_same_rows(rows_of(table.current()), [(1, "a"), (2, "b"), (4, "d")])
+    assert_same_rows(rows_of(table.as_of_version(1)), [(1, "a"), (2, "b")])
+    assert table.history().filter("valid_to IS NOT NULL").count() == 0
+
+
+def test_a_stopped_purge_refuses_partial_reads(spark, tmp_path, monkeypatch):
+    table = small_table(spark, tmp_path)
+    for day, rows in enumerate([[(1, "a")], [(1, "b")]], start=1):
+        table.commit(spark.createDataFrame(rows, table.schema), "MERGE", dt.datetime(2021, 1, day))
+    rewrite = table.store.rewrite
+
+    def stop_at_history(df, name, *args):
+        if name.endswith("_history"):
+            raise RuntimeError("stopped")
+        rewrite(df, name, *args)
+    with monkeypatch.context() as m:
+        m.setattr(table.store, "rewrite", stop_at_history)
+        with pytest.raises(RuntimeError):
+            table.purge(0, dt.datetime(2021, 2, 1))
+    with pytest.raises(ValueError):
+        table.as_of_version(1)
+    assert rows_of(table.current()) == [(1, "b")]

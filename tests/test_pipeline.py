@@ -116,3 +116,18 @@ def test_delete_empties_partition(spark, tmp_path):
     load.delete_rows(store, "results", F.col("position") > 10, "race_id")
     assert not os.path.exists(tmp_path / "store" / "results" / "race_id=1")
     assert_same_rows(rows_of(store.read("results"), ["race_id", "position"]), [(2, 3), (2, None)])
+
+
+def test_rebuilding_over_a_used_root_starts_afresh(spark, raw_root, tmp_path):
+    load.rebuild_layers(spark, raw_root, str(tmp_path), [A, B], "test").collect()
+    wh = load.Warehouse(spark, str(tmp_path))
+    table = "calculated_race_results"
+    columns = [c for c in wh.presentation.read(table).columns if c != "created_date"]
+    columns[columns.index("updated_date")] = "updated"
+
+    def rows():
+        return rows_of(wh.presentation.read(table)
+                       .withColumn("updated", F.col("updated_date").isNotNull()), columns)
+    first = rows()
+    load.rebuild_layers(spark, raw_root, str(tmp_path), [A, B], "test").collect()
+    assert_same_rows(rows(), first)
