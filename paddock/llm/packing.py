@@ -11,11 +11,11 @@ exceeds the capacity, the group is split again into more windows.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from paddock.llm.storage import stored
 from paddock.llm.text import (WHITE_SPACE, WordCache, blocks, kept_in_worker, ragged_positions,
                               segment_sums, table)
+from paddock.llm.token_counts import byte_characters
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 500
+LATIN_END = "\u0250"
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -42,6 +44,8 @@ class WordIds:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # special strings are set apart in words()
+        self.split = regex.compile(json.loads(spec)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.byte_characters = dict(enumerate(byte_characters()))
         self.special_ids = {" " + t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         special = [name[1:] for name in self.special_ids]
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
@@ -51,22 +55,27 @@ class WordIds:
     def encode_words(self, words: list[str]) -> np.ndarray:
         """Where each word's ids start in ``flat``, and how many there are.
 
-        Plain Latin words need no splitting, so the model takes them directly.
+        Words in Latin letters are split here and go to the model directly; the
+        library splits all others.
         """
-        if not self.cache.index:
+        if self.cache.rows is None:
             self.used = 0
-        model = self.tokenizer.model
-        ids = [[t.id for t in model.tokenize(w)] if w.isascii() and w.isalpha()
-               else [self.special_ids[w]] if w in self.special_ids else None for w in words]
-        others = [i for i, found in enumerate(ids) if found is None]
-        marked = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
-        for i, encoding in zip(others, marked, strict=True):
-            ids[i] = encoding.ids
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        total = int(lengths.sum())
+        tokenize, ids, ends = self.tokenizer.model.tokenize, [], []
+        for word in words:
+            if word in self.special_ids:
+                ids.append(self.special_ids[word])
+            elif word.isascii() and word.isalpha():
+                ids += [t.id for t in tokenize(word)]
+            elif word and max(word) < LATIN_END:
+                for part in self.split(word):
+                    ids += [t.id for t in tokenize(part.encode().decode("latin-1").translate(self.byte_characters))]
+            else:
+                ids += self.tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        lengths, total = np.diff(np.array(ends, np.int64), prepend=0), len(ids)
         if self.used + total > len(self.flat):
             self.flat = np.concatenate([self.flat[:self.used], np.zeros(self.used + 2 * total, np.int64)])
-        self.flat[self.used:self.used + total] = np.fromiter(chain.from_iterable(ids), np.int64, total)
+        self.flat[self.used:self.used + total] = ids
         starts = self.used + np.cumsum(lengths) - lengths
         self.used += total
         return np.stack([starts, lengths], axis=1)

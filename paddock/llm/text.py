@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 
@@ -62,25 +64,29 @@ class WordCache:
 
     def __init__(self, compute: Callable[[Sequence[str]], np.ndarray], limit: int = CACHED_WORDS):
         self.compute, self.limit = compute, limit
-        self.index: dict[str, int] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.index: defaultdict[str, int] = defaultdict()
+        self.index.default_factory = self.index.__len__  # a new word takes the next row
         self.rows: np.ndarray | None = None
 
     def lookup(self, words: list[str]) -> np.ndarray:
         """One row for each of ``words``."""
         if len(self.index) > self.limit:
-            self.index, self.rows = {}, None
-        unseen = list(set(words).difference(self.index))
-        if unseen or self.rows is None:
-            found = self.compute(unseen)
-            size = len(self.index)
-            if self.rows is None or size + len(unseen) > len(self.rows):
-                grown = np.zeros((max(1024, 2 * (size + len(unseen))), *found.shape[1:]), found.dtype)
+            self.forget()
+        known = len(self.index)
+        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        size = len(self.index)
+        if size > known or self.rows is None:
+            found = self.compute(list(islice(self.index, known, None)))
+            if self.rows is None or size > len(self.rows):
+                grown = np.zeros((max(1024, 2 * size), *found.shape[1:]), found.dtype)
                 if self.rows is not None:
-                    grown[:size] = self.rows[:size]
+                    grown[:known] = self.rows[:known]
                 self.rows = grown
-            self.rows[size:size + len(unseen)] = found
-            self.index.update(zip(unseen, range(size, size + len(unseen)), strict=True))
-        return self.rows[np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))]
+            self.rows[known:size] = found
+        return self.rows[at]
 
 
 def kept_in_worker(key: tuple, build: Callable[[], object]) -> object:
