@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
 from paddock.plans.explore import batch_snapshot
-from paddock.plans.tables import RawFeeds, fact_state
+from paddock.plans.tables import RawFeeds, fact_state, latest_values
 
 
 def processed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -23,6 +23,11 @@ def processed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return fact_state(RawFeeds.from_parquet_folder(spark, tables_dir), feed)
 
 
+def times(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """The key and ``milliseconds`` of every current lap or pit stop."""
+    return latest_values(RawFeeds.from_parquet_folder(spark, tables_dir), feed, milliseconds=F.col("milliseconds"))
+
+
 def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per race, every lap whose time equals the race's fastest (ties kept).
 
@@ -30,7 +35,7 @@ def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     side); laps then meet it on (race, time), so even a race holding a large
     share of all laps is spread over tasks by lap time.
     """
-    laps = processed(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
+    laps = times(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
     best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
     return laps.join(best, ["race_id", "milliseconds"], "left_semi") \
         .select("race_id", "driver_id", "lap", "milliseconds")
@@ -38,7 +43,7 @@ def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_race_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (race, driver): laps recorded and best, total and mean lap time."""
-    return lap_summary(processed(spark, tables_dir, "lap_times"))
+    return lap_summary(times(spark, tables_dir, "lap_times"))
 
 
 def lap_summary(laps: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def lap_summary(laps: DataFrame) -> DataFrame:
 
 def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (race, driver): stops, and total and longest stop time."""
-    stops = processed(spark, tables_dir, "pit_stops")
+    stops = times(spark, tables_dir, "pit_stops")
     return stops.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum("milliseconds").cast("bigint").alias("total_ms"),
@@ -61,16 +66,15 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per qualifying entry, the best of the three session times in ms;
     texts of another form are ignored."""
-    q = processed(spark, tables_dir, "qualifying")
-    return q.select("qualify_id", "race_id", "driver_id",
-                    F.least(lap_time_ms(F.col("q1")), lap_time_ms(F.col("q2")),
-                            lap_time_ms(F.col("q3"))).alias("best_ms"))
+    best = F.least(*[lap_time_ms(F.col(session)) for session in ("q1", "q2", "q3")])
+    return latest_values(RawFeeds.from_parquet_folder(spark, tables_dir), "qualifying",
+                         driver_id=F.col("driver_id"), best_ms=best)
 
 
 def lap_time_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per race: exact lap count and approximate median and 90th percentile
     lap time (values that occur; rank error at most n / accuracy)."""
-    laps = processed(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
+    laps = times(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
     return laps.groupBy("race_id").agg(
         F.count(F.lit(1)).alias("laps"),
         F.percentile_approx("milliseconds", 0.5, accuracy).alias("median_ms"),
@@ -101,7 +105,7 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lap_times_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current lap row whose race and driver exist, with season, race
     name and driver name attached."""
-    laps = processed(spark, tables_dir, "lap_times") \
+    laps = times(spark, tables_dir, "lap_times") \
         .select("race_id", "driver_id", "lap", "milliseconds")
     races = batch_snapshot(spark, tables_dir, "races") \
         .select("race_id", "race_year", F.col("name").alias("race_name"))
@@ -197,7 +201,7 @@ def pit_stop_times_by_circuit(spark: SparkSession, tables_dir: str,
     """Per circuit and season: stops, and the approximate median and the mean
     stop time, to compare pit lanes. Circuits and seasons come from the
     latest race calendar; stops of unknown races are left out."""
-    stops = processed(spark, tables_dir, "pit_stops").filter(F.col("milliseconds").isNotNull())
+    stops = times(spark, tables_dir, "pit_stops").filter(F.col("milliseconds").isNotNull())
     races = batch_snapshot(spark, tables_dir, "races").select("race_id", "race_year", "circuit_id")
     return stops.join(races, "race_id", "inner").groupBy("circuit_id", "race_year").agg(
         F.count(F.lit(1)).alias("stops"),
@@ -251,7 +255,7 @@ def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per circuit and season: the fastest recorded race lap, its driver as time
     sheets print names (in capitals; of equal laps, the earliest race's, then
     the earliest lap's), and whether it beat every earlier season's there."""
-    laps = processed(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
+    laps = times(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
     races = batch_snapshot(spark, tables_dir, "races").select("race_id", "race_year", "circuit_id")
     drivers = batch_snapshot(spark, tables_dir, "drivers") \
         .select("driver_id", F.upper("name").alias("driver"))

@@ -188,6 +188,19 @@ def fact_state(feeds: RawFeeds, feed: str, up_to: str | None = None) -> DataFram
     return keep_last_by(batches, PROCESSED[feed].store_key, ["file_date"])
 
 
+def latest_values(feeds: RawFeeds, feed: str, **values: Column) -> DataFrame:
+    """Chosen ``values`` of each key of a fact table, from the latest batch holding it.
+
+    Reads only the columns named and reduces once, for reports. Rows of one key
+    and batch are taken to be copies, which loading checks.
+    """
+    spec = PROCESSED[feed]
+    batch = F.to_date("file_date")
+    rows = spec.project(feeds[feed], ("file_date",)).select(
+        *spec.store_key, batch.alias("_batch"), *[value.alias(name) for name, value in values.items()])
+    return rows.groupBy(*spec.store_key).agg(*[F.max_by(name, "_batch").alias(name) for name in values])
+
+
 def batch_dates(feeds: RawFeeds, feed: str = "results") -> list[str]:
     """The dates of a feed's batches, in order (one value for each batch)."""
     return [r[0] for r in feeds[feed].select("file_date").distinct()
