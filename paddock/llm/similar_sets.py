@@ -3,8 +3,10 @@
 Sets of similar size share a band. A band fixes how many shingles two similar
 sets can differ in at most, and divides the domain of shingles into more parts
 than that. Two similar sets therefore agree in some parts; for small sets, all
-pairs of parts are enumerated. The signature of a part is a hash of what a set
-has in it, so similar sets share a signature whatever they contain. Sets that
+pairs of parts are enumerated; large sets leave out as many of their smallest
+parts as they can, since dissimilar sets often agree in those. The signature of a
+part is a hash of what a set has in it, so similar sets share a signature whatever
+they contain. Sets that
 share one are compared exactly.
 """
 
@@ -40,7 +42,7 @@ def bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lows.append(max(lows[-1] + 1, lows[-1] * 100 // percent + 1))
     high = np.array(lows[1:]) - 1
     differ = (100 - percent) * (high + high * 100 // percent) // (100 + percent)
-    parts = np.where(differ == 0, 1, np.where(differ <= ENUMERATED, differ + 2, differ + 2 + differ // 12))
+    parts = np.where(differ == 0, 1, np.where(differ <= ENUMERATED, differ + 2, differ + 2 + 2 * differ // 5))
     return np.array(lows), differ, parts
 
 
@@ -62,9 +64,8 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if 0 < k <= ENUMERATED:
             held = np.array([held[a] * BASE + held[b] for a, b in combinations(range(n), 2)], np.uint64)
         else:
-            filled = np.bincount(part, minlength=n) > 0
-            if (~filled).sum() < n - k:  # similar sets then agree in a part that holds something
-                held = held[filled]
+            # Similar sets agree in n - k parts or more, so the largest of those stays in both.
+            held = held[np.argsort(np.bincount(part, minlength=n), kind="stable")[n - k - 1:]]
         out.append(mix(held + np.uint64(band) * BASE))
     return np.concatenate(out).view(np.int64)
 
@@ -191,6 +192,19 @@ def similar_links(dealt: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j").mapInArrow(compare, "a long, b long")
 
 
+def undecided(pairs: DataFrame, compared: DataFrame, found: DataFrame) -> DataFrame:
+    """The clusters of ``pairs`` that can still join components.
+
+    Left out are those whose nodes are all of one component in ``found``, or were
+    all compared with each other, in one cluster of ``compared``.
+    """
+    placed = (pairs.join(compared.select("node", F.col("hub").alias("first")), "node").join(found, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    mixed = placed.groupBy("hub").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("first", "component")))
+    return pairs.join(mixed.where("min_first < max_first AND min_component < max_component").select("hub"),
+                      "hub", "left_semi")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Similarity classes of ``doc_id, text`` by distinct shingles of ``words`` words.
 
@@ -199,18 +213,27 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     smallest id it can reach by links) and ``set_id``, which equal sets share. A
     text of fewer words is one shingle; null texts and texts without words link
     with nothing. Every row counts as a document of its own, repeated or not.
+
+    A set can share signatures with many others of its class. It is first
+    compared in one cluster only, that of its lowest hub; most other clusters then
+    hold nothing new.
     """
     sketches = stored(set_names(docs, words))
     sets = stored(sketches.where("n_shingles > 0").groupBy(*KEYS).agg(F.min("doc_id").alias("doc_id"))
                   .withColumn("node", F.monotonically_increasing_id()))
     signed = set_values(texts_of(docs, sets), words, percent).repartition("value")
     hubs = signed.groupBy("value").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    pairs = stored(signed.join(hubs, "value").select("hub", "node").distinct())
-    wanted = stored(sets.join(pairs.select("node").distinct(), "node", "left_semi"))
-    members = (set_values(texts_of(docs, wanted), words, None)
-               .groupBy("node").agg(F.first("value").alias("members")))
-    sized = pairs.join(wanted.select("node", "n_shingles"), "node")
-    links = similar_links(comparisons(sized).join(members, "node"), percent)
+    pairs = stored(signed.join(hubs, "value").select("hub", "node").distinct()
+                   .join(sets.select("node", "n_shingles"), "node"))
+
+    def links_among(clusters: DataFrame) -> DataFrame:
+        wanted = stored(sets.join(clusters.select("node").distinct(), "node", "left_semi"))
+        members = set_values(texts_of(docs, wanted), words, None).groupBy("node").agg(F.first("value").alias("members"))
+        return stored(similar_links(comparisons(clusters).join(members, "node"), percent))
+
+    lowest_hubs = stored(pairs.groupBy("node", "n_shingles").agg(F.min("hub").alias("hub")))
+    near = links_among(lowest_hubs)
+    links = near.unionByName(links_among(stored(undecided(pairs, lowest_hubs, connected_components(near)))))
     found = connected_components(links)
     classed = sets.select(*KEYS, "doc_id", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
