@@ -18,7 +18,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 500
 LATIN_END = "\u0250"
-PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "start long, length long, doc_tokens long, ids array<int>"
 
 
 class WordIds:
@@ -107,46 +106,36 @@ class WordIds:
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-                    end_id: int = END_OF_DOCUMENT, with_ids: bool = False) -> DataFrame:
+                    end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Tokenise ``doc_id, text`` and cut every document into pieces of at most ``capacity`` ids.
 
     Each document's ids end with ``end_id``, so an empty or null text is one
     piece of one id. A piece has its ``start`` within the document, its
-    ``length``, the checksum of its ids and the document's number of ids;
-    ``with_ids`` adds the ids themselves. Repeated rows are separate documents.
+    ``length``, the document's number of ids and its own ``ids``. Repeated rows
+    are separate documents.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECES}" + ", ids array<int>" * with_ids
-    id_type = pa.int64() if schema.startswith("doc_id bigint") else None
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECES}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_in_worker(("packing", tokenizer_path), lambda: WordIds(spec.value))
         for batch in batches:
-            doc_ids, at = batch.column("doc_id").to_pylist(), 0
+            at = 0
             for run in blocks(batch.column("text").to_pylist()):
                 ids, sizes = encoder.encode(run)
-                out = {name: [] for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids")}
-                end = np.cumsum(sizes)
-                for doc_id, first, last in zip(doc_ids[at:at + len(run)], (end - sizes).tolist(), end.tolist(),
-                                               strict=True):
-                    whole = np.append(ids[first:last], end_id).astype("<u4")
-                    for start in range(0, len(whole), capacity):
-                        piece = whole[start:start + capacity]
-                        out["doc_id"].append(doc_id)
-                        out["start"].append(start)
-                        out["length"].append(len(piece))
-                        out["ids_crc32"].append(zlib.crc32(piece))
-                        out["doc_tokens"].append(len(whole))
-                        out["ids"].append(piece.astype(np.int32) if with_ids else None)
+                whole = np.insert(ids, np.cumsum(sizes), end_id).astype(np.int32)
+                totals = sizes + 1
+                counts = -(-totals // capacity)
+                doc = np.repeat(np.arange(len(run)), counts)
+                starts = ragged_positions(np.zeros_like(counts), counts) * capacity
+                lengths = np.minimum(totals[doc] - starts, capacity)
+                offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(at, len(run)).take(pa.array(doc)), pa.array(starts), pa.array(lengths),
+                     pa.array(totals[doc]), pa.ListArray.from_arrays(offsets, whole)],
+                    ["doc_id", "start", "length", "doc_tokens", "ids"])
                 at += len(run)
-                columns = [pa.array(out["doc_id"], id_type)] + [
-                    pa.array(out[n], pa.int64()) for n in ("start", "length", "ids_crc32", "doc_tokens")]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-                if with_ids:
-                    columns.append(pa.array(out["ids"], pa.list_(pa.int32())))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
@@ -200,38 +189,42 @@ def windows_of(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces of at most ``capacity`` ids.
+    """Add ``sequence_id``, ``offset`` and ``ids_crc32`` to stored pieces of at most ``capacity`` ids.
 
     ``pieces`` must be stored (read from files or a checkpoint), since rows are
     dealt into groups by their place. Within a sequence the pieces lie without
-    gaps. An empty table stays empty.
+    gaps. The checksum is that of the ids as little-endian 32-bit numbers. An
+    empty table stays empty.
     """
     placed = pieces.withColumn("packing_group", F.xxhash64(F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // group_pieces))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
-    def assign(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        lengths = group["length"].to_numpy(np.int64)
+    def assign(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        lengths = group["length"].to_numpy()
         window = np.zeros(len(group), np.int64)
         full = lengths == capacity
         if (~full).any():
             window[~full] = windows_of(lengths[~full], capacity)
         window[full] = window.max() + 1 + np.arange(full.sum())
         order = np.argsort(window, kind="stable")
-        group, lengths, window = group.iloc[order], lengths[order], window[order]
+        group, lengths, window = group.take(pa.array(order)), lengths[order], window[order]
         before = np.cumsum(lengths) - lengths
         first = np.insert(np.flatnonzero(np.diff(window)) + 1, 0, 0)
         starts = np.repeat(before[first], np.diff(np.append(first, len(window))))
-        return group.drop(columns="packing_group").assign(
-            sequence_id=key[0] * (1 << 32) + window, offset=before - starts)
+        checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in group["ids"]]
+        return (group.drop_columns("packing_group")
+                .append_column("sequence_id", pa.array(key[0].as_py() * (1 << 32) + window))
+                .append_column("offset", pa.array(before - starts))
+                .append_column("ids_crc32", pa.array(checksums, pa.int64())))
 
     return (placed.withColumn("packing_group", F.pmod("packing_group", F.lit(groups)))
             .groupBy("packing_group")
-            .applyInPandas(assign, schema + ", sequence_id long, offset long"))
+            .applyInArrow(assign, schema + ", sequence_id long, offset long, ids_crc32 long"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
-    """All documents, cut and packed into sequences of at most 4096 tokens."""
+    """The token ids of all documents, cut and packed into sequences of at most 4096 tokens."""
     return pack_texts(table(spark, folder, "documents"), tokenizer_path)
 
 

@@ -22,3 +22,4 @@ def test_every_stage_takes_effect(spark, sf_mid):
     assert counts[0] > counts[1] > counts[2] > counts[3] == counts[4] > 0
     assert private > 0
     assert docs.select("doc_id").distinct().count() == counts[4]
+    assert docs.where("size(ids) != length or length = 0").count() == 0

@@ -40,6 +40,7 @@ def test_pieces_cover_every_id_once_and_windows_are_gapless(documents, rng):
         place = 0
         for row in sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["start"]):
             piece = np.array(expected[row["start"]:row["start"] + row["length"]], "<u4")
+            assert row["ids"] == piece.tolist()
             assert (row["start"], row["ids_crc32"], row["doc_tokens"]) == (place, zlib.crc32(piece), len(expected))
             place += row["length"]
         assert place == len(expected)
@@ -54,7 +55,7 @@ def test_pieces_cover_every_id_once_and_windows_are_gapless(documents, rng):
 
 def test_repeated_documents_keep_their_own_pieces(documents):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
-    pieces = stored(document_pieces(documents([(5, "one two"), (5, "one two"), (None, None)]), path, with_ids=True))
+    pieces = stored(document_pieces(documents([(5, "one two"), (5, "one two"), (None, None)]), path))
     rows = pack(pieces).collect()
     assert sorted(len(r["ids"]) for r in rows) == [1, 3, 3]
     assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 3
