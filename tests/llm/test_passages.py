@@ -31,3 +31,26 @@ def test_repeated_passages_are_found_in_place(documents, sentence):
     row = next(r for r in rows if (r["doc_id"], r["other_doc_id"]) == (1, 0))
     assert (row["start"], row["end"], row["other_start"], row["other_end"]) == (0, 70, 40, 110)
     assert repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_edited_passages_are_found_whole(documents, sentence):
+    texts = []
+    for n in range(40):
+        words = sentence(80).split()
+        edited = words[:40] + sentence(5).split() + words[40:] if n % 2 else words[:25] + ["edited"] + words[26:50]
+        texts += [f"{sentence(60)} {' '.join(words[:80 if n % 2 else 50])} {sentence(60)}",
+                  f"{sentence(30)} {' '.join(edited)} {sentence(90)}"]
+    found = {(r["doc_id"], r["other_doc_id"]): r for r in repeated_passages(documents(texts)).collect()}
+    assert all(pair[0] == pair[1] + 1 and pair[1] % 2 == 0 for pair in found)
+    assert len(found) >= 39
+    assert all((r["start"], r["end"], r["other_start"], r["other_end"]) == (
+        (30, 115, 60, 140) if r["doc_id"] % 4 == 3 else (30, 80, 60, 110)) for r in found.values())
+
+
+def test_a_passage_after_a_changed_field_is_found(documents, sentence):
+    texts = []
+    for _ in range(20):
+        phrase, passage = sentence(21), sentence(50)
+        texts += [f"{phrase} {sentence(8)} {passage} {sentence(40)}" for _ in range(2)]
+    found = {(r["doc_id"], r["start"], r["end"], r["other_doc_id"]) for r in repeated_passages(documents(texts)).collect()}
+    assert found == {(n + 1, 29, 79, n) for n in range(0, 40, 2)}
