@@ -54,3 +54,13 @@ def test_a_passage_after_a_changed_field_is_found(documents, sentence):
         texts += [f"{phrase} {sentence(8)} {passage} {sentence(40)}" for _ in range(2)]
     found = {(r["doc_id"], r["start"], r["end"], r["other_doc_id"]) for r in repeated_passages(documents(texts)).collect()}
     assert found == {(n + 1, 29, 79, n) for n in range(0, 40, 2)}
+
+
+def test_passages_around_a_common_line_are_found(documents, sentence):
+    texts = []
+    for _ in range(10):
+        line, more = sentence(40), sentence(20)
+        texts += [f"{sentence(60)} {line} {sentence(60)}",
+                  *(f"{sentence(70)} {line} {more} {sentence(50)}" for _ in range(2))]
+    found = {(r["doc_id"], r["start"], r["end"], r["other_doc_id"]) for r in repeated_passages(documents(texts)).collect()}
+    assert found == {(n + 2, 70, 130, n + 1) for n in range(0, 30, 3)}
