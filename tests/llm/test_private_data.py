@@ -37,3 +37,21 @@ def test_key_changes_surrogates(documents):
     docs = documents([FOUND[2]])
     assert replace_private(docs, "a").first()["text"] != replace_private(docs, "b").first()["text"]
     assert replace_private(docs.limit(0), "a").collect() == []
+
+
+def test_later_mentions_and_many_names_are_replaced(documents):
+    many = [f"{a}{b}" for a in ("Kel", "Bau", "Wag", "Fis", "Sch", "Hof") for b in ("ler", "mer", "ner", "cher", "der", "ter")]
+    texts = ["Mrs. Anna Keller spoke. Keller said that Anna left with Dr. McWeber.", " ".join(f"Mr. {name}" for name in many)]
+    first, second = (r["text"] for r in replace_private(documents(texts), "key").orderBy("doc_id").collect())
+    names = re.fullmatch(r"Mrs\. (\w+) (\w+) spoke\. (\w+) said that (\w+) left with Dr\. (\w+)\.", first)
+    assert names[1] == names[4] and names[2] == names[3] and not set(names.groups()) & {"Anna", "Keller", "McWeber"}
+    new = re.findall(r"Mr\. ([A-Z][a-z]+)(?= |$)", second)
+    assert len(set(new)) == len(many) and not set(new) & set(many)
+
+
+def test_secrets_after_names_in_any_case_and_quotes(documents):
+    # These secrets are made up for the test.
+    text = """API_KEY=zebra-lamp-42 {"password": "correct!horse", 'Token': 'paper%boat7'}"""
+    out = replace_private(documents([text]), "key").first()["text"]
+    assert re.fullmatch(r"""API_KEY=[a-z]{5}-[a-z]{4}-\d\d {"password": "[a-z]{7}![a-z]{5}", 'Token': '[a-z]{5}%[a-z]{4}\d'}""", out)
+    assert not any(secret in out for secret in ("zebra", "horse", "boat"))
