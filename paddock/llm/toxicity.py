@@ -114,7 +114,8 @@ class Restorer(dict):
                 for letters, cost in options:
                     self.extend(after, state, score - cost, path, letters)
             paths = after
-        _, path = max((score + (self.scores[state * CODES] if state else 0), path or ()) for state, (score, path) in paths.items())
+        _, path = max(((score + (self.scores[state * CODES] if state else 0), path) for state, (score, path) in paths.items()),
+                      key=lambda reading: reading[0])
         parts = []
         while path:
             path, letters = path
