@@ -72,20 +72,24 @@ def enrich_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                          *batch_cols)
 
 
+def enriched_batches(feeds: RawFeeds, up_to: str | None = None) -> DataFrame:
+    """Every batch's results, enriched with the same batch's snapshots."""
+    def dims(feed: str) -> DataFrame:
+        snap = all_snapshots(feeds, feed)
+        return snap if up_to is None else snap.filter(F.col("file_date") <= F.lit(up_to))
+
+    return enrich_results(fact_batches(feeds, "results", up_to), dims("races"),
+                          dims("circuits"), dims("drivers"), dims("constructors"),
+                          batch_cols=("file_date",))
+
+
 def race_results_state(feeds: RawFeeds, up_to: str | None = None) -> DataFrame:
     """race_results as stored after every batch up to ``up_to`` (all when None).
 
     Per (race, driver), the enriched row of the latest batch in which the
     result joined; ``created_date`` is that batch's date.
     """
-    def dims(feed: str) -> DataFrame:
-        snap = all_snapshots(feeds, feed)
-        return snap if up_to is None else snap.filter(F.col("file_date") <= F.lit(up_to))
-
-    enriched = enrich_results(fact_batches(feeds, "results", up_to), dims("races"),
-                              dims("circuits"), dims("drivers"), dims("constructors"),
-                              batch_cols=("file_date",))
-    latest = keep_last_by(enriched, RACE_RESULTS_KEY, ["file_date"])
+    latest = keep_last_by(enriched_batches(feeds, up_to), RACE_RESULTS_KEY, ["file_date"])
     return latest.withColumn("created_date", _batch_time()).select(*RACE_RESULTS_COLUMNS)
 
 
@@ -172,11 +176,14 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return season_standings(race_results, ["team"])
 
 
-def season_standings(race_results: DataFrame, entity: list[str]) -> DataFrame:
-    totals = race_results.groupBy("race_year", *entity).agg(
+def standing_totals(race_results: DataFrame, entity: list[str]) -> DataFrame:
+    return race_results.groupBy("race_year", *entity).agg(
         F.sum("points").cast("double").alias("total_points"),
         F.count(F.when(F.col("position") == 1, True)).alias("wins"))
-    return rank_rows(totals, [("total_points", True), ("wins", True)], "rank",
+
+
+def season_standings(race_results: DataFrame, entity: list[str]) -> DataFrame:
+    return rank_rows(standing_totals(race_results, entity), [("total_points", True), ("wins", True)], "rank",
                      partition_by=["race_year"])
 
 

@@ -252,35 +252,44 @@ QUALIFYING_GAP_TO_POLE_SQL = (
 
 
 def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per circuit and season: the fastest recorded race lap, its driver as time
-    sheets print names (in capitals; of equal laps, the earliest race's, then
-    the earliest lap's), and whether it beat every earlier season's there."""
+    """Per circuit and season, every lap that equals the fastest recorded there, and
+    whether it beat all earlier seasons. Equalling an earlier time is no record.
+
+    Laps without a time or of unknown races don't count. Names are as given, NULL
+    where the circuit or driver is unknown. The window runs over one row per season
+    of a circuit; laps then meet their season's best on the time itself, which
+    spreads the laps of a busy circuit.
+    """
+    def names(feed: str, key: str, name: str) -> DataFrame:
+        return batch_snapshot(spark, tables_dir, feed).groupBy(key).agg(F.max("name").alias(name))
+
     laps = times(spark, tables_dir, "lap_times").filter(F.col("milliseconds").isNotNull())
-    races = batch_snapshot(spark, tables_dir, "races").select("race_id", "race_year", "circuit_id")
-    drivers = batch_snapshot(spark, tables_dir, "drivers") \
-        .select("driver_id", F.upper("name").alias("driver"))
-    best = (laps.join(races, "race_id").groupBy("circuit_id", "race_year")
-            .agg(F.min(F.struct("milliseconds", "race_id", "lap", "driver_id")).alias("best"))
-            .select("circuit_id", "race_year", "best.*"))
+    races = batch_snapshot(spark, tables_dir, "races").select("race_id", "race_year", "circuit_id").distinct()
+    driven = laps.join(races, "race_id")
     earlier = Window.partitionBy("circuit_id").orderBy("race_year") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    record = F.min("milliseconds").over(earlier)
-    return (best.withColumn("new_record", record.isNull() | (F.col("milliseconds") < record))
-            .join(drivers, "driver_id", "left")
-            .select("circuit_id", "race_year", "race_id", "lap", "driver_id", "driver",
-                    "milliseconds", "new_record"))
+    best = (driven.groupBy("circuit_id", "race_year").agg(F.min("milliseconds").alias("milliseconds"))
+            .withColumn("earlier_best_ms", F.min("milliseconds").over(earlier)))
+    return (driven.join(best, ["circuit_id", "race_year", "milliseconds"])
+            .join(names("circuits", "circuit_id", "circuit_name"), "circuit_id", "left")
+            .join(names("drivers", "driver_id", "driver_name"), "driver_id", "left")
+            .select("circuit_id", "circuit_name", "race_year", "race_id", "driver_id", "driver_name", "lap",
+                    "milliseconds", "earlier_best_ms",
+                    F.coalesce(F.col("milliseconds") < F.col("earlier_best_ms"), F.lit(True)).alias("is_record")))
 
 
 CIRCUIT_LAP_RECORDS_SQL = f"""
-WITH best AS (
-    SELECT ra.circuitId AS circuit_id, ra.year AS race_year, l.race_id, l.lap, l.driver_id,
-           l.milliseconds
-    FROM {_LAPS} l JOIN {_latest('races')} ra ON ra.raceId = l.race_id
-    WHERE l.milliseconds IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ra.circuitId, ra.year
-                               ORDER BY l.milliseconds, l.race_id, l.lap, l.driver_id) = 1)
-SELECT b.circuit_id, b.race_year, b.race_id, b.lap, b.driver_id,
-       upper(d.name.forename || ' ' || d.name.surname) AS driver, b.milliseconds,
-       NOT EXISTS (SELECT 1 FROM best e WHERE e.circuit_id = b.circuit_id
-                   AND e.race_year < b.race_year AND e.milliseconds <= b.milliseconds) AS new_record
-FROM best b LEFT JOIN {_latest('drivers')} d ON d.driverId = b.driver_id"""
+WITH driven AS (
+    SELECT DISTINCT ra.circuitId AS circuit_id, ra.year AS race_year, l.race_id, l.driver_id, l.lap, l.milliseconds
+    FROM {_LAPS} l JOIN {_latest('races')} ra ON ra.raceId = l.race_id WHERE l.milliseconds IS NOT NULL)
+SELECT d.circuit_id, (SELECT max(name) FROM {_latest('circuits')} c WHERE c.circuitId = d.circuit_id) AS circuit_name,
+       d.race_year, d.race_id, d.driver_id,
+       (SELECT max(n.name.forename || ' ' || n.name.surname) FROM {_latest('drivers')} n
+        WHERE n.driverId = d.driver_id) AS driver_name, d.lap, d.milliseconds,
+       (SELECT min(e.milliseconds) FROM driven e
+        WHERE e.circuit_id = d.circuit_id AND e.race_year < d.race_year) AS earlier_best_ms,
+       NOT EXISTS (SELECT 1 FROM driven e WHERE e.circuit_id = d.circuit_id
+                   AND e.race_year < d.race_year AND e.milliseconds <= d.milliseconds) AS is_record
+FROM driven d
+WHERE NOT EXISTS (SELECT 1 FROM driven o WHERE o.circuit_id = d.circuit_id AND o.race_year = d.race_year
+                  AND o.milliseconds < d.milliseconds)"""

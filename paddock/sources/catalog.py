@@ -140,15 +140,17 @@ def _sql_literal(value) -> str:
 
 
 def drop_partitions_append(spark: SparkSession, table: str, rows: DataFrame,
-                           partition_by: str) -> None:
-    """Replace the partitions of a partitioned catalog table that ``rows``
-    touch: drop them, then append ``rows`` by position with the partition
-    column last. Partitions the rows do not touch keep their data.
+                           partition_by: str, touched: DataFrame | None = None) -> None:
+    """Replace the partitions of a partitioned catalog table that ``touched``
+    (by default ``rows``) names: drop them, then append ``rows`` by position
+    with the partition column last. All other partitions keep their data. Name
+    ``touched`` where a partition may be left without rows.
 
     The touched partition values are read to the driver to name them in the
     DDL; they are the partitions of one change, not the data.
     """
-    values = [r[0] for r in rows.select(partition_by).distinct().collect()]
+    source = rows if touched is None else touched
+    values = [r[0] for r in source.select(partition_by).distinct().collect()]
     if values:
         named = ", ".join(f"PARTITION ({partition_by} = {_sql_literal(v)})" for v in values)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {named}")
