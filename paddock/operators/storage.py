@@ -1,14 +1,13 @@
 """Stored tables on plain Parquet: replace, partition replace, keyed upsert.
 
 A :class:`TableStore` keeps each table in its own folder under a root, with one
-writer per table. A table is replaced by writing its next state beside it and
-swapping the folders once that is complete, so a failed write leaves the old
-rows readable and the next state may read the table itself.
-
-A change of some partitions is written to a staging folder first (Spark
-refuses to overwrite what it reads), then overwrites only those partitions;
-Spark removes their old files when the new ones are complete. A partition left
-without rows would stay as it was, so the whole table is replaced then.
+writer per table. The next state of a table, or of some of its partitions, is
+written once, beside the stored one and in its final layout; the new folders then
+take the place of the old ones. The next state may therefore read the table itself.
+
+The old folders are kept until the new ones are in place. A failed write or move
+puts them back. A process that dies in between leaves them where readers find them;
+the next write, or :meth:`TableStore.recover`, puts them back.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from pyspark.sql.types import StructType
 from paddock.operators.changes import upsert_all
 from paddock.session import scratch_path
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # the folder that Spark gives rows without a partition value
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,10 +43,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def _anti_null_safe(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
-    """Rows of ``left`` whose ``column`` value (NULL included) is not in ``right``."""
-    r = right.select(F.col(column).alias("_value"))
-    return left.join(r, left[column].eqNullSafe(r["_value"]), "left_anti")
+def _folders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """Names under ``path``, without the marker files of Spark's writers."""
+    found, fs = _hadoop_path(spark, f"{path}/{pattern}")
+    return sorted(n for n in (s.getPath().getName() for s in fs.globStatus(found) or []) if not n.startswith("_"))
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    before, fs = _hadoop_path(spark, source)
+    if not fs.rename(before, _hadoop_path(spark, target)[0]):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
@@ -62,14 +69,24 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _stored_path(self, table: str) -> str:
+        """Where the table's rows are: in its folder or, if a replacement stopped half-way, in what it left."""
+        if not path_exists(self.spark, self.path(table)):
+            for own in self._unfinished(table, "replacing"):
+                for state in ("replaced", "before"):
+                    if path_exists(self.spark, f"{own}/{state}/{table}"):
+                        return f"{own}/{state}/{table}"
+        return self.path(table)
+
+    def _unfinished(self, table: str, kind: str) -> list[str]:
+        """Work folders of changes to the whole table (``replacing``) or to partitions (``changing``)."""
+        return [f"{self.root}/{own}" for own in _folders(self.spark, self.root, f".{kind}-{table}-????????????")]
+
     def exists(self, table: str) -> bool:
         """Whether the table's folder holds anything, whatever wrote it."""
-        hpath, fs = _hadoop_path(self.spark, self.path(table))
+        hpath, fs = _hadoop_path(self.spark, self._stored_path(table))
         return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
-    def _schema_path(self, table: str) -> str:
-        return f"{self.path(table)}/_schema.json"
-
     def _write_schema(self, df: DataFrame, folder: str) -> None:
         """Keep the table's schema beside its files (a name Spark's file
         listing skips), so a table whose writes held no rows stays readable.
@@ -81,8 +98,8 @@ class TableStore:
         finally:
             out.close()
 
-    def _read_schema(self, table: str) -> StructType | None:
-        hpath, fs = _hadoop_path(self.spark, self._schema_path(table))
+    def _read_schema(self, folder: str) -> StructType | None:
+        hpath, fs = _hadoop_path(self.spark, f"{folder}/_schema.json")
         if not fs.exists(hpath):
             return None
         stream = fs.open(hpath)
@@ -94,12 +111,19 @@ class TableStore:
         return StructType.fromJson(json.loads(text))
 
     def read(self, table: str) -> DataFrame:
-        path = self.path(table)
-        reader = self.spark.read.option("basePath", path)
-        schema = self._read_schema(table)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        path = self._stored_path(table)
+        schema = self._read_schema(path)
+
+        def rows(folder: str) -> DataFrame:
+            reader = self.spark.read.option("basePath", folder)
+            return (reader if schema is None else reader.schema(schema)).parquet(folder)
+
+        found = rows(path)
+        for own in self._unfinished(table, "changing"):  # partitions that are on their way
+            away = f"{own}/{self._state(own)}"
+            if _folders(self.spark, away):
+                found = found.unionByName(rows(away))
+        return found
 
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
         """Replace the table's whole content (creating it when absent).
@@ -109,28 +133,57 @@ class TableStore:
         adaptive execution splits a partition value too big for one task (a
         season holding a large share of all rows) across several.
         """
-        own = f"{self.root}/.replacing-{uuid.uuid4().hex[:12]}"
+        own = f"{self.root}/.replacing-{table}-{uuid.uuid4().hex[:12]}"
         writer = df.write
         if partition_by:
             writer = _balanced(df, partition_by).write.partitionBy(partition_by)
         try:
-            writer.parquet(f"{own}/next")
-            self._write_schema(df, f"{own}/next")
-            self._swap(own, self.path(table))
-        finally:
+            writer.parquet(f"{own}/next/{table}")
+            self._write_schema(df, f"{own}/next/{table}")
+        except BaseException:
             remove_own_folder(self.spark, own)
+            raise
+        self.recover(table, own)
+        self._replace(self.root, own, [table])
 
-    def _swap(self, own: str, path: str) -> None:
-        """Put ``own/next`` in the place of the folder at ``path``, which moves into ``own``."""
-        current, fs = _hadoop_path(self.spark, path)
-        after, before = (_hadoop_path(self.spark, f"{own}/{n}")[0] for n in ("next", "before"))
-        replaced = fs.exists(current)
-        if replaced and not fs.rename(current, before):
-            raise OSError(f"could not move {path}")
-        if not fs.rename(after, current):
-            if replaced:
-                fs.rename(before, current)
-            raise OSError(f"could not put the new rows of {path} in place")
+    def _replace(self, parent: str, own: str, names: list[str]) -> None:
+        """Put the folders in ``own/next`` in the place of ``names`` under ``parent``.
+
+        The old folders move to ``own/before``. Once all have, that becomes
+        ``own/replaced``: up to this point a stopped change is undone, from here on
+        it is completed.
+        """
+        try:
+            before, fs = _hadoop_path(self.spark, f"{own}/before")
+            fs.mkdirs(before)
+            for name in names:
+                if path_exists(self.spark, f"{parent}/{name}"):
+                    _move(self.spark, f"{parent}/{name}", f"{own}/before/{name}")
+            _move(self.spark, f"{own}/before", f"{own}/replaced")
+        except BaseException:
+            self._settle(parent, own)
+            raise
+        self._settle(parent, own)
+
+    def _state(self, own: str) -> str:
+        """The folder under ``own`` that holds what belongs in the table."""
+        return "next" if path_exists(self.spark, f"{own}/replaced") else "before"
+
+    def _settle(self, parent: str, own: str) -> None:
+        """Complete a change whose old folders have all moved away, or else move them back."""
+        state = self._state(own)
+        for name in _folders(self.spark, f"{own}/{state}"):
+            _move(self.spark, f"{own}/{state}/{name}", f"{parent}/{name}")
+        remove_own_folder(self.spark, own)
+
+    def recover(self, table: str, besides: str | None = None) -> None:
+        """Settle changes that an earlier process left half-done. Every write does this
+        before it puts new rows in place; call it only where no other process writes the
+        table. ``besides`` is the caller's own work folder."""
+        for parent, kind in ((self.root, "replacing"), (self.path(table), "changing")):
+            for own in self._unfinished(table, kind):
+                if own != besides:
+                    self._settle(parent, own)
 
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         where = scratch_path(self.spark, "staging")
@@ -140,28 +193,25 @@ class TableStore:
     def replace_partitions(self, next_rows: DataFrame, table: str, partition_by: str,
                            touched: DataFrame | None = None) -> None:
         """Replace the partitions named in ``touched`` (default: those present
-        in ``next_rows``) with ``next_rows``; other partitions keep their rows.
+        in ``next_rows``) with ``next_rows``; other partitions keep their files.
         Creates the table when absent. ``next_rows`` may read the table itself.
+        Partition values are numbers.
         """
         if not self.exists(table):
             self.overwrite(next_rows, table, partition_by)
             return
-        staged, where = self._stage(next_rows)
+        own = f"{self.root}/.changing-{table}-{uuid.uuid4().hex[:12]}"
         try:
-            emptied = None
+            _balanced(next_rows, partition_by).write.partitionBy(partition_by).parquet(f"{own}/next")
+            names = set(_folders(self.spark, f"{own}/next"))
             if touched is not None:
-                emptied = _anti_null_safe(touched.select(partition_by).distinct(),
-                                          staged.select(partition_by).distinct(), partition_by)
-            if emptied is not None and not emptied.isEmpty():
-                kept = _anti_null_safe(self.read(table), touched.select(partition_by).distinct(),
-                                       partition_by)
-                self.overwrite(kept.unionByName(staged), table, partition_by)
-            else:
-                (_balanced(staged, partition_by).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(partition_by).parquet(self.path(table)))
-        finally:
-            remove_own_folder(self.spark, where)
+                names |= {f"{partition_by}={NULL_PARTITION if r[0] is None else r[0]}"
+                          for r in touched.select(partition_by).distinct().collect()}
+        except BaseException:
+            remove_own_folder(self.spark, own)
+            raise
+        self.recover(table, own)
+        self._replace(self.path(table), own, sorted(names))
 
     def rewrite(self, next_state: DataFrame, table: str, partition_by: str | None = None) -> None:
         """Replace the whole table with a next state that may read the table."""

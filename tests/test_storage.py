@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators import storage
 from paddock.operators.storage import TableStore
 
 
@@ -57,3 +58,62 @@ def test_upsert_without_job_markers_keeps_earlier_rows(store, spark):
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert stored_rows(store) == [(1, 10, "a"), (2, 20, "b"), (3, 10, "c")]
+
+
+WRITES = [lambda s, df: s.overwrite(df, "t", "part"), lambda s, df: s.replace_partitions(df, "t", "part"),
+          lambda s, df: s.upsert(df, "t", ["k"], "part")]
+
+
+@pytest.mark.parametrize("write", WRITES)
+@pytest.mark.parametrize("lasting", [False, True])
+def test_no_rows_are_lost_when_a_move_fails(store, spark, monkeypatch, write, lasting):
+    """Fails each move in turn, once or for good; then a new process comes."""
+    after = [(1, 10, "new"), (2, 20, "new")]
+    following = spark.createDataFrame(after, "k INT, part INT, v STRING")
+    real, at = storage._move, 0
+    while True:
+        before, moves = stored_rows(store), []
+
+        def move(*args):
+            moves.append(args)
+            if len(moves) == at + 1 or lasting and len(moves) > at:
+                raise OSError("move")
+            real(*args)
+
+        monkeypatch.setattr(storage, "_move", move)
+        try:
+            write(store, following)
+            done = True
+        except OSError:
+            done = False
+        monkeypatch.setattr(storage, "_move", real)
+        fresh = TableStore(spark, store.root)
+        assert stored_rows(fresh) in ([after] if done else [before, after])
+        fresh.recover("t")
+        assert stored_rows(fresh) in ([after] if done else [before, after])
+        if len(moves) <= at:
+            break
+        fresh.overwrite(spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "k INT, part INT, v STRING"), "t", "part")
+        at += 1
+    assert at > 2
+
+
+def test_a_table_is_readable_while_its_folder_is_away(store):
+    before = stored_rows(store)
+    own = f"{store.root}/.replacing-t-0123456789ab"
+    hpath, fs = storage._hadoop_path(store.spark, f"{own}/before")
+    fs.mkdirs(hpath)
+    storage._move(store.spark, store.path("t"), f"{own}/before/t")
+    assert store.exists("t") and stored_rows(store) == before
+    store.upsert(store.read("t").where("k = 1").withColumn("v", F.lit("c")), "t", ["k"], "part")
+    assert stored_rows(store) == [(1, 10, "c"), (2, 20, "b")]
+
+
+def test_other_partitions_keep_their_files(store, spark):
+    def files(part):
+        return sorted(f for f in store.read("t").inputFiles() if f"part={part}/" in f)
+    kept, replaced = files(20), files(10)
+    store.replace_partitions(spark.createDataFrame([(5, None, "n")], "k INT, part INT, v STRING"), "t", "part",
+                             touched=spark.createDataFrame([(10,)], "part INT"))
+    assert files(20) == kept and not files(10) and replaced
+    assert [tuple(r) for r in store.read("t").where("part IS NULL").select("k", "v").collect()] == [(5, "n")]
