@@ -217,23 +217,25 @@ class TableStore:
         """Replace the whole table with a next state that may read the table."""
         self.overwrite(next_state, table, partition_by)
 
-    def upsert(self, source: DataFrame, table: str, keys: list[str], partition_by: str) -> None:
+    def upsert(self, source: DataFrame, table: str, keys: list[str], partition_by: str,
+               computed: bool = False) -> None:
         """Keyed upsert restricted to the partitions the source touches.
 
         Matched rows are replaced, new keys inserted, every other row stays.
         Correct as long as a key never moves between partitions. The source is
-        computed once and staged; the names of its partitions then limit the
-        scan of the stored table to their folders.
+        computed once and staged, unless it is ``computed`` already; the names of its
+        partitions then limit the scan of the stored table to their folders.
         """
         if not self.exists(table):
             self.overwrite(source, table, partition_by)
             return
-        staged, where = self._stage(source)
+        staged, where = (source, None) if computed else self._stage(source)
         try:
             target = self.read_partitions(table, staged, partition_by)
             self.replace_partitions(upsert_all(target, staged, keys), table, partition_by)
         finally:
-            remove_own_folder(self.spark, where)
+            if where:
+                remove_own_folder(self.spark, where)
 
     def read_partitions(self, table: str, touched: DataFrame, partition_by: str) -> DataFrame:
         """The stored rows of the partitions that ``touched`` names, found by a

@@ -24,9 +24,9 @@ from paddock.operators.changes import delete_where, upsert_audited
 from paddock.operators.storage import TableStore
 from paddock.plans.derive import (CALCULATED_KEY, CALCULATED_SCHEMA, RACE_RESULTS_COLUMNS,
                                   RACE_RESULTS_KEY, enrich_results, in_top_places,
-                                  refresh_seasons, scored_results, season_standings,
-                                  touched_seasons)
+                                  refresh_seasons, scored_results, season_standings)
 from paddock.plans.tables import PROCESSED, RACE_BLOCK, race_block, shape_batch
+from paddock.session import checkpoint_dir
 from paddock.sources.feeds import FEED_ORDER, read_feed
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
@@ -107,16 +107,34 @@ def loaded_batch(wh: Warehouse, file_date: str) -> dict[str, DataFrame]:
             **{feed: p.read(feed) for feed in ("races", "circuits", "drivers", "constructors")}}
 
 
-def update_race_results(wh: Warehouse, batch: Mapping[str, DataFrame], file_date: str,
-                        clock: _dt.datetime | None = None) -> None:
-    """Enrich a batch's results with its snapshots and upsert them into
-    race_results by (race, driver)."""
+def enriched_batch(batch: Mapping[str, DataFrame], file_date: str, clock: _dt.datetime | None = None) -> DataFrame:
+    """A batch's results as race_results rows, enriched with its own snapshots."""
     enriched = enrich_results(batch["results"], batch["races"], batch["circuits"],
                               batch["drivers"], batch["constructors"])
-    rows = (enriched.withColumns({"file_date": F.lit(file_date), "created_date": load_time(clock)})
-            .select(*RACE_RESULTS_COLUMNS)
-            .withColumn(RACE_BLOCK, race_block(F.col("race_id"))))
-    wh.presentation.upsert(rows, "race_results", RACE_RESULTS_KEY, RACE_BLOCK)
+    return (enriched.withColumns({"file_date": F.lit(file_date), "created_date": load_time(clock)})
+            .select(*RACE_RESULTS_COLUMNS))
+
+
+def changed_seasons(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Seasons that new race results belong to, and those in which the rows they replace
+    were ``stored``: a race that moves to another season changes both."""
+    seasons = rows.select("race_year")
+    if stored is not None:
+        seasons = seasons.union(stored.join(rows.select(*RACE_RESULTS_KEY), RACE_RESULTS_KEY, "left_semi").select("race_year"))
+    return seasons.distinct().checkpoint()
+
+
+def update_race_results(wh: Warehouse, batch: Mapping[str, DataFrame], file_date: str,
+                        clock: _dt.datetime | None = None) -> DataFrame:
+    """Enrich a batch's results with its snapshots and upsert them into
+    race_results by (race, driver). Returns the seasons this changed."""
+    checkpoint_dir(wh.spark)
+    store = wh.presentation
+    rows = enriched_batch(batch, file_date, clock).withColumn(RACE_BLOCK, race_block(F.col("race_id"))).checkpoint()
+    stored = store.read_partitions("race_results", rows, RACE_BLOCK) if store.exists("race_results") else None
+    seasons = changed_seasons(rows, stored)
+    store.upsert(rows, "race_results", RACE_RESULTS_KEY, RACE_BLOCK, computed=True)
+    return seasons
 
 
 STANDING_ENTITIES = {"driver_standings": ["driver_name", "driver_nationality"],
@@ -134,11 +152,10 @@ def store_standings(store: TableStore, table: str, results: DataFrame,
                              table, "race_year", touched=seasons)
 
 
-def refresh_standings(wh: Warehouse, file_date: str) -> None:
-    """Recompute driver and constructor standings for the seasons the batch
-    touched, from all of those seasons' rows; other seasons stay as stored."""
+def refresh_standings(wh: Warehouse, seasons: DataFrame) -> None:
+    """Recompute driver and constructor standings for ``seasons`` (``race_year``),
+    from all of those seasons' rows; other seasons stay as stored."""
     results = wh.presentation.read("race_results").drop(RACE_BLOCK)
-    seasons = touched_seasons(results, file_date)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         pending = [pool.submit(store_standings, wh.presentation, table, results, seasons)
@@ -153,15 +170,17 @@ def update_calculated_results(wh: Warehouse, batch: Mapping[str, DataFrame],
     """Score a batch's top-ten finishes and merge them with audit stamps.
 
     A matched key takes the new position, points and score and an update
-    stamp; a new key is inserted with a creation stamp; a key whose new
-    result is outside the top ten (or unclassified) is deleted.
+    stamp, and keeps its season even if the race has moved to another; a new key
+    is inserted with a creation stamp; a key whose new result is outside the top
+    ten (or unclassified) is deleted.
     """
+    checkpoint_dir(wh.spark)
     scored = scored_results(batch["results"], batch["races"], batch["drivers"],
-                            batch["constructors"])
-    table = "calculated_race_results"
-    seasons = scored.select("race_year").distinct()
-    store = wh.presentation
-    target = store.read_partitions(table, seasons, "race_year") if store.exists(table) else None
+                            batch["constructors"]).checkpoint()
+    table, store = "calculated_race_results", wh.presentation
+    stored = store.read(table) if store.exists(table) else None
+    seasons = changed_seasons(scored, stored)
+    target = None if stored is None else store.read_partitions(table, seasons, "race_year")
     top = scored.filter(in_top_places())
     dropped = scored.filter(~in_top_places()).select(*CALCULATED_KEY)
     schema = wh.spark.createDataFrame([], CALCULATED_SCHEMA).schema
@@ -186,8 +205,7 @@ def derive_batch(wh: Warehouse, file_date: str, clock: _dt.datetime | None = Non
     recomputed from it.
     """
     def results_then_standings() -> None:
-        update_race_results(wh, loaded_batch(wh, file_date), file_date, clock)
-        refresh_standings(wh, file_date)
+        refresh_standings(wh, update_race_results(wh, loaded_batch(wh, file_date), file_date, clock))
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         pending = [pool.submit(results_then_standings),

@@ -61,9 +61,8 @@ def refresh_batches(wh: load.Warehouse, feeds: RawFeeds, file_dates: list[str])
     """Upsert each batch into race_results and replace the driver and team
     standings of the seasons it touched; other seasons keep their rows."""
     for file_date in file_dates:
-        load.update_race_results(wh, batch_tables(feeds, file_date), file_date,
-                                 _dt.datetime.fromisoformat(file_date))
-        load.refresh_standings(wh, file_date)
+        load.refresh_standings(wh, load.update_race_results(
+            wh, batch_tables(feeds, file_date), file_date, _dt.datetime.fromisoformat(file_date)))
 
 
 def refresh_affected_seasons(spark: SparkSession, tables_dir: str,

@@ -16,9 +16,10 @@ from paddock.functions.columns import position_score
 from paddock.operators.changes import delete_where, update_where
 from paddock.operators.history import VersionedTable
 from paddock.operators.storage import TableStore
-from paddock.plans.derive import RACE_RESULTS_COLUMNS, race_results_state, touched_seasons
-from paddock.plans.tables import RACE_BLOCK, RawFeeds, batch_dates, fact_state, race_block
-from paddock.session import scratch_path
+from paddock.plans.derive import RACE_RESULTS_COLUMNS, RACE_RESULTS_KEY, race_results_state
+from paddock.plans.load import changed_seasons, enriched_batch
+from paddock.plans.tables import RACE_BLOCK, RawFeeds, batch_dates, batch_tables, fact_state, race_block
+from paddock.session import checkpoint_dir, scratch_path
 from paddock.sources import catalog
 
 RESULT_VIEW_COLUMNS = ["result_id", "race_id", "driver_id", "constructor_id", "position",
@@ -140,18 +141,23 @@ def delete_low_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_partitions_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """race_results as a catalog table with a folder for each season, kept up
-    to date for SQL users: each batch drops the seasons it touches and appends
-    them anew, and all other seasons' files stay as they are."""
+    to date for SQL users: each batch drops the seasons it changes and appends
+    them anew from their stored rows and its own. All other seasons' files stay as
+    they are. Results of races without a season are left out."""
+    checkpoint_dir(spark)
     feeds = RawFeeds.from_parquet_folder(spark, tables_dir)
     table = f"{_database(spark, 'season_partitions')}.race_results"
     for file_date in batch_dates(feeds):
-        state = race_results_state(feeds, up_to=file_date)
-        changed = state.join(touched_seasons(state, file_date), "race_year", "left_semi") \
-            .select(state.columns).filter("race_year IS NOT NULL")
+        rows = enriched_batch(batch_tables(feeds, file_date), file_date, _dt.datetime.fromisoformat(file_date)).checkpoint()
         if not spark.catalog.tableExists(table):
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema)
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
             catalog.declare_table(spark, table, columns, "race_year")
-        catalog.drop_partitions_append(spark, table, changed, "race_year")
+        stored = spark.table(table)
+        seasons = changed_seasons(rows, stored)
+        kept = stored.join(seasons, "race_year", "left_semi").join(rows.select(*RACE_RESULTS_KEY), RACE_RESULTS_KEY, "left_anti")
+        changed = kept.unionByName(rows.filter("race_year IS NOT NULL")).select(rows.columns).checkpoint()
+        catalog.drop_partitions_append(spark, table, changed.hint("rebalance", "race_year"), "race_year",
+                                       seasons.filter("race_year IS NOT NULL"))
     return spark.table(table).select(*RACE_RESULTS_COLUMNS)
 
 

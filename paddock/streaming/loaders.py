@@ -132,8 +132,7 @@ def stream_season_standings(wh: load.Warehouse, landing_root: str, checkpoint: s
             load.load_feed(wh, landing_root, feed, file_date, data_source, clock)
         rows = _stamped("results", raw, file_date, data_source, clock)
         wh.processed.upsert(rows, "results", spec.store_key, RACE_BLOCK)
-        load.update_race_results(wh, load.loaded_batch(wh, file_date), file_date, clock)
-        load.refresh_standings(wh, file_date)
+        load.refresh_standings(wh, load.update_race_results(wh, load.loaded_batch(wh, file_date), file_date, clock))
 
     _run(feed_stream(wh.spark, landing_root, "results"), _each_arrival(apply_one), checkpoint)
     return wh.presentation.read("driver_standings")
