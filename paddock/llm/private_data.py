@@ -12,6 +12,7 @@ Everything is a DataFrame expression.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,11 @@ LETTERS = {r"[0-9]": "0123456789", r"[a-zß-öø-ÿ]": "abcdefghijklmnopqrstuvwx
 ATTEMPTS = 24
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def drawn(digest: Column, at: Column, choices: int) -> Column:
     """A number below ``choices`` from eight hex digits of ``digest``."""
     return F.pmod(F.conv(F.substring(digest, (F.pmod(at, F.lit(57)) + 1).cast("int"), F.lit(8)), 16, 10).cast("long"),
@@ -93,16 +99,19 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     def digest_of(part: Column) -> Column:
         return F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lower(part)), 256)
 
-    digest = digest_of(entity)
     is_kind = {kind: entity.rlike(f"^(?:{KINDS[kind]})$") for kind in ("email", "ip", "phone")}
-    address = F.array_join(F.transform(F.split(entity, r"\."), lambda _, at: (drawn(digest, at * 9, 254) + 1).cast("string")), ".")
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .-])", 0)
     top = F.regexp_extract(entity, r"\.[^.]+$", 0)
-    return (F.when(is_kind["email"], F.concat(same_format(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), digest), top))
-            .when(is_kind["ip"], address)
-            .when(is_kind["phone"], F.concat(country, same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), digest)))
-            .when(entity.rlike("^[0-9a-f]*[a-f][0-9a-f]*$"), same_format(entity, digest, hexadecimal=True))
-            .otherwise(same_format(entity, digest)))
+
+    def written(digest: Column) -> Column:
+        address = F.array_join(F.transform(F.split(entity, r"\."), lambda _, at: (drawn(digest, at * 9, 254) + 1).cast("string")), ".")
+        return (F.when(is_kind["email"], F.concat(same_format(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), digest), top))
+                .when(is_kind["ip"], address)
+                .when(is_kind["phone"], F.concat(country, same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), digest)))
+                .when(entity.rlike("^[0-9a-f]*[a-f][0-9a-f]*$"), same_format(entity, digest, hexadecimal=True))
+                .otherwise(same_format(entity, digest)))
+
+    return bound(digest_of(entity), written)
 
 
 def replace_names(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -146,23 +155,36 @@ def replace_names(docs: DataFrame, key: str, text: str) -> DataFrame:
 def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace entities in column ``text`` and add ``n_private``, how many were replaced.
 
-    Texts without entities, null ones included, stay as they are.
+    Texts without entities, null ones included, stay as they are. Every entity gets
+    its first candidate. Only where two of a text's entities share one, or one is an
+    entity itself, are further candidates tried for those entities, so the work grows
+    with the number of entities.
     """
     entities = F.when(F.col(text).rlike(HINT), F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)))
     found = docs.withColumn("_entities", F.coalesce(entities, F.array().cast("array<string>")))
+    found = found.withColumn("_first", F.transform("_entities", lambda entity: surrogate(entity, key, F.lit(0))))
+    shared = (F.size(F.array_distinct("_first")) < F.size(F.array_distinct("_entities"))) | F.arrays_overlap("_first", "_entities")
+    # In order, equal candidates of different entities follow each other, and so do a candidate and an equal entity.
+    ordered = F.array_sort(F.concat(F.array_distinct("_entities"), F.transform(
+        F.array_distinct("_entities"), lambda entity: surrogate(entity, key, F.lit(0)))))
+    found = found.withColumn("_taken", F.when(shared, bound(ordered, lambda names: F.filter(
+        names, lambda name, at: name == F.get(names, at + 1)))))
 
     def choose(chosen: Column, entity: Column) -> Column:
-        free = F.filter(F.transform(F.sequence(F.lit(0), F.lit(ATTEMPTS - 1)), lambda n: surrogate(entity, key, n)),
-                        lambda s: ~F.exists(chosen, lambda c: c["new"] == s) & ~F.array_contains(F.col("_entities"), s))
+        free = F.filter(F.transform(F.sequence(F.lit(1), F.lit(ATTEMPTS - 1)), lambda n: surrogate(entity, key, n)),
+                        lambda s: ~F.exists(chosen, lambda c: c["new"] == s) & ~F.array_contains("_entities", s)
+                        & ~F.array_contains("_first", s))
         return F.concat(chosen, F.array(F.struct(entity.alias("old"), F.coalesce(
             F.get(free, F.lit(0)), F.sha2(F.concat(F.lit(key), entity), 256)).alias("new"))))
 
-    pairs = F.aggregate(F.array_distinct("_entities"), F.array().cast("array<struct<old:string,new:string>>"), choose)
-    mapped = found.withColumn("_new", F.when(F.size("_entities") > 0, F.map_from_entries(pairs)))
+    blocked = F.array_distinct(F.filter("_entities", lambda entity, at: F.array_contains("_taken", F.get("_first", at))))
+    pairs = F.aggregate(blocked, F.array().cast("array<struct<old:string,new:string>>"), choose)
+    mapped = found.withColumn("_other", F.when(F.size("_taken") > 0, F.map_from_entries(pairs)))
     gaps = F.split(F.col(text), ENTITY, -1)
-    joined = F.array_join(F.zip_with(gaps, F.col("_entities"), lambda gap, entity: F.concat(
-        gap, F.when(entity.isNull(), F.lit("")).otherwise(F.coalesce(F.col("_new")[entity], F.lit(""))))), "")
-    replaced = mapped.withColumn(text, F.when(F.size("_entities") > 0, joined).otherwise(F.col(text))).drop("_new")
+    new = F.when(F.col("_other").isNull(), F.col("_first")).otherwise(
+        F.transform("_entities", lambda entity, at: F.coalesce(F.col("_other")[entity], F.get("_first", at))))
+    joined = F.array_join(F.zip_with(gaps, new, lambda gap, surrogate: F.concat(gap, F.coalesce(surrogate, F.lit("")))), "")
+    replaced = mapped.withColumn(text, F.when(F.size("_entities") > 0, joined).otherwise(F.col(text))).drop("_first", "_taken", "_other")
     return (replace_names(replaced, key, text)
             .withColumn("n_private", F.size("_entities") + F.col("_names")).drop("_entities", "_names"))
 

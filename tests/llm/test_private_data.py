@@ -55,3 +55,15 @@ def test_secrets_after_names_in_any_case_and_quotes(documents):
     out = replace_private(documents([text]), "key").first()["text"]
     assert re.fullmatch(r"""API_KEY=[a-z]{5}-[a-z]{4}-\d\d {"password": "[a-z]{7}![a-z]{5}", 'Token': '[a-z]{5}%[a-z]{4}\d'}""", out)
     assert not any(secret in out for secret in ("zebra", "horse", "boat"))
+
+
+def test_texts_with_very_many_entities(documents):
+    many = [f"user{i}@mail{i % 7}.example.com" for i in range(5000)]
+    out = replace_private(documents([" ".join(many)]), "key").first()
+    assert out["n_private"] == 5000 and len(set(out["text"].split()) - set(many)) == 5000
+
+
+def test_entities_with_few_possible_surrogates_stay_distinct(documents):
+    few = [f"{a}@{b}.com" for a in "abcdefghijklmno" for b in "pqrstuvwxyzabcde"]
+    new = replace_private(documents([" ".join(few + few[:9])]), "key").first()["text"].split()
+    assert new[-9:] == new[:9] and len(set(new)) == len(few) and not set(new) & set(few)
