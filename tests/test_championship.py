@@ -149,3 +149,28 @@ def test_movements_lead_from_the_first_standings_to_the_last(spark, folder):
                     wanted.append((date, *key, *[v for pair in zip(old, new) for v in pair]))
         before = after
     assert_same_rows(rows_of(championship.standings_movements(spark, folder)), wanted)
+
+
+def careers(feeds):
+    races, names, titles = feeds.snapshot("races", "raceId"), feeds.names(), [row[1] for row in decided(feeds)]
+    poles = {(r["driverId"], r["raceId"]) for r in feeds.stored("qualifying", ["qualifyId", "raceId"])
+             if r["position"] == 1 and r["raceId"] in races}
+    for (driver,), own in grouped((r for r in feeds.results() if r["raceId"] in races), "driverId").items():
+        own.sort(key=lambda r: (races[r["raceId"]]["date"], r["raceId"]))
+        places, years = [r["position"] for r in own], {races[r["raceId"]]["year"] for r in own}
+        run = longest = 0
+        for place in places:
+            run = run + 1 if place == 1 else 0
+            longest = max(longest, run)
+        yield (driver, names.get(driver), min(years), max(years), len(years), len(own), places.count(1),
+               sum(p in (1, 2, 3) for p in places), sum(d == driver for d, _ in poles), titles.count(driver), longest)
+
+
+def test_careers(spark, folder):
+    assert_same_rows(rows_of(championship.driver_careers(spark, folder)), list(careers(Feeds(folder))))
+
+
+def test_longest_runs(spark):
+    rows = [("a", at, won) for at, won in enumerate([True, True, False, True, True, True, None, True])] + [("b", 1, False), ("c", 5, True)]
+    found = championship.longest_runs(spark.createDataFrame(rows, "who string, at int, won boolean"), "who", ["at"], "won")
+    assert {tuple(r) for r in found.collect()} == {("a", 3), ("b", 0), ("c", 1)}
