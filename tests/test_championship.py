@@ -1,6 +1,7 @@
 """Ratings, deciding races and standings movements against plain Python."""
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -174,3 +175,21 @@ def test_longest_runs(spark):
     rows = [("a", at, won) for at, won in enumerate([True, True, False, True, True, True, None, True])] + [("b", 1, False), ("c", 5, True)]
     found = championship.longest_runs(spark.createDataFrame(rows, "who string, at int, won boolean"), "who", ["at"], "won")
     assert {tuple(r) for r in found.collect()} == {("a", 3), ("b", 0), ("c", 1)}
+
+
+def test_chances_equal_those_over_all_endings(spark):
+    """Made-up seasons: the first has three races to come, the second is over, the third has not begun."""
+    calendar = [*((i, 2001) for i in range(1, 7)), (7, 2002), (8, 2003)]
+    won = {1: {1: 10.0, 2: 6.0, 3: 4.0}, 2: {1: 2.0, 2: 9.0, 4: 4.5}, 3: {1: 3.0, 3: 9.0, 5: None}, 7: {1: 10.0}, 9: {1: 99.0}}
+    results = [(race, driver, points) for race, own in won.items() for driver, points in own.items()]
+    found = championship.chances(spark.createDataFrame(calendar, "race_id long, race_year int"),
+                                 spark.createDataFrame(results, "race_id long, driver_id long, points float"))
+    totals = [{d: sum(won[race].get(d) or 0 for race in (1, 2, 3, *more)) for d in range(1, 6)} for more in product((1, 2, 3), repeat=3)]
+    rows = {r["driver_id"]: r for r in found.collect()}
+    assert rows.keys() == {1, 2, 3, 4, 5} and {(r["race_year"], r["races_left"]) for r in rows.values()} == {(2001, 3)}
+    for d, row in rows.items():
+        ahead = [sum(x > t[d] for x in t.values()) for t in totals]
+        assert row["points_now"] == sum(won[race].get(d) or 0 for race in (1, 2, 3))
+        assert row["expected_points"] == pytest.approx(np.mean([t[d] for t in totals]))
+        assert row["title_chance"] == pytest.approx(np.mean([a == 0 for a in ahead]), abs=0.02)
+        assert row["top_three_chance"] == pytest.approx(np.mean([a < 3 for a in ahead]), abs=0.02)
