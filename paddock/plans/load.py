@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import add_ingestion_time, add_lineage, load_time
@@ -165,15 +165,30 @@ def refresh_standings(wh: Warehouse, seasons: DataFrame) -> None:
         raise errors[0]
 
 
-def update_calculated_results(wh: Warehouse, batch: Mapping[str, DataFrame],
-                              clock: _dt.datetime | None = None) -> None:
-    """Score a batch's top-ten finishes and merge them with audit stamps.
+def merged_scores(target: DataFrame | None, scored: DataFrame, stamp: Column) -> DataFrame:
+    """Stored scores after merging a batch's ``scored`` finishes, changes marked with ``stamp``.
 
     A matched key takes the new position, points and score and an update
     stamp, and keeps its season even if the race has moved to another; a new key
     is inserted with a creation stamp; a key whose new result is outside the top
     ten (or unclassified) is deleted.
     """
+    schema = scored.sparkSession.createDataFrame([], CALCULATED_SCHEMA).schema
+    merged = upsert_audited(
+        target.select(*schema.names) if target is not None else None,
+        scored.filter(in_top_places()), CALCULATED_KEY,
+        update_cols=["position", "points", "calculated_points"],
+        insert_cols=["race_year", "team_name", "driver_name", "position", "points",
+                     "calculated_points"],
+        created_col="created_date", updated_col="updated_date", stamp=stamp,
+        target_schema=schema)
+    dropped = scored.filter(~in_top_places()).select(*CALCULATED_KEY)
+    return merged.join(dropped, on=CALCULATED_KEY, how="left_anti").select(*schema.names)
+
+
+def update_calculated_results(wh: Warehouse, batch: Mapping[str, DataFrame],
+                              clock: _dt.datetime | None = None) -> None:
+    """Score a batch's finishes and merge them into the stored scores (see :func:`merged_scores`)."""
     checkpoint_dir(wh.spark)
     scored = scored_results(batch["results"], batch["races"], batch["drivers"],
                             batch["constructors"]).checkpoint()
@@ -181,20 +196,7 @@ def update_calculated_results(wh: Warehouse, batch: Mapping[str, DataFrame],
     stored = store.read(table) if store.exists(table) else None
     seasons = changed_seasons(scored, stored)
     target = None if stored is None else store.read_partitions(table, seasons, "race_year")
-    top = scored.filter(in_top_places())
-    dropped = scored.filter(~in_top_places()).select(*CALCULATED_KEY)
-    schema = wh.spark.createDataFrame([], CALCULATED_SCHEMA).schema
-    merged = upsert_audited(
-        target.select(*[f.name for f in schema.fields]) if target is not None else None,
-        top, CALCULATED_KEY,
-        update_cols=["position", "points", "calculated_points"],
-        insert_cols=["race_year", "team_name", "driver_name", "position", "points",
-                     "calculated_points"],
-        created_col="created_date", updated_col="updated_date", stamp=load_time(clock),
-        target_schema=schema)
-    next_rows = merged.join(dropped, on=CALCULATED_KEY, how="left_anti")
-    store.replace_partitions(next_rows.select(*[f.name for f in schema.fields]), table,
-                             "race_year", touched=seasons)
+    store.replace_partitions(merged_scores(target, scored, load_time(clock)), table, "race_year", touched=seasons)
 
 
 def derive_batch(wh: Warehouse, file_date: str, clock: _dt.datetime | None = None) -> None:
