@@ -100,6 +100,13 @@ def update_where(target: DataFrame, predicate: Column, assignments: Mapping[str,
         for c in target.columns])
 
 
+def blank_columns(target: DataFrame, ids: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Set ``columns`` to NULL in the rows whose ``key`` is among ``ids``, which holds
+    that one column; every row stays."""
+    marked = target.join(ids.select(F.col(key), F.lit(True).alias("_blank")).distinct(), key, "left")
+    return update_where(marked, F.col("_blank"), {c: F.lit(None) for c in columns}).select(*target.columns)
+
+
 def delete_where(target: DataFrame, predicate: Column) -> DataFrame:
     """Remove rows where ``predicate`` is true; a NULL predicate keeps the row."""
     return target.filter(~F.coalesce(predicate, F.lit(False)))

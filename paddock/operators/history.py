@@ -21,6 +21,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.changes import blank_columns
 from paddock.operators.storage import TableStore
 
 VALID_FROM, VALID_TO, COPY_NO = "valid_from", "valid_to", "copy_no"
@@ -226,6 +227,12 @@ class VersionedTable:
     def summary(self) -> DataFrame:
         return summary(self.history(), self.commits())
 
+    def blank(self, ids: DataFrame, key: str, columns: list[str]) -> None:
+        """Set ``columns`` to NULL in every version of the rows whose ``key`` is among
+        ``ids``. No row or version is added or removed."""
+        stored = self.store.read(self._history_name)
+        self.store.rewrite(blank_columns(stored, ids, key, columns), self._history_name, VALID_TO)
+
     def purge(self, retain_hours: float, now: _dt.datetime) -> None:
         """Discard closed history rows whose closing version was committed
         before ``now - retain_hours``; versions that needed them become

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import add_ingestion_time, add_lineage, load_time
-from paddock.operators.changes import delete_where, upsert_audited
+from paddock.operators.changes import blank_columns, delete_where, upsert_audited
 from paddock.operators.storage import TableStore
 from paddock.plans.derive import (CALCULATED_KEY, CALCULATED_SCHEMA, RACE_RESULTS_COLUMNS,
                                   RACE_RESULTS_KEY, enrich_results, in_top_places,
@@ -31,6 +31,8 @@ from paddock.sources.feeds import FEED_ORDER, read_feed
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",
                        "calculated_race_results")
+ERASED_DRIVERS = "erased_drivers"  # ids of drivers whose personal data may not be stored again
+DRIVER_DATA = ["driver_ref", "number", "code", "name", "dob", "nationality"]
 
 
 @dataclass
@@ -48,6 +50,12 @@ class Warehouse:
     def presentation(self) -> TableStore:
         return TableStore(self.spark, f"{self.root.rstrip('/')}/presentation")
 
+    def erased_drivers(self) -> DataFrame:
+        """``driver_id`` of everyone whose data was erased; no load or rebuild clears it."""
+        if self.processed.exists(ERASED_DRIVERS):
+            return self.processed.read(ERASED_DRIVERS)
+        return self.spark.createDataFrame([], "driver_id BIGINT")
+
     def table_counts(self, tables: list[tuple[TableStore, str]]) -> DataFrame:
         frames = [store.row_count(name) for store, name in tables]
         out = frames[0]
@@ -72,10 +80,13 @@ def load_feed(wh: Warehouse, raw_root: str, feed: str, file_date: str, data_sour
     """Load one feed's batch: replace a snapshot table, or upsert a fact table.
 
     A batch with two different rows for one key fails while it is staged,
-    before the stored table is touched.
+    before the stored table is touched. Drivers who were erased come in without
+    their personal data.
     """
     spec = PROCESSED[feed]
     rows = processed_rows(wh.spark, raw_root, feed, file_date, data_source, clock)
+    if feed == "drivers":
+        rows = blank_columns(rows, wh.erased_drivers(), "driver_id", DRIVER_DATA)
     if spec.write == "overwrite":
         wh.processed.overwrite(rows, feed, spec.partition_by)
     else:
