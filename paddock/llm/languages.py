@@ -3,8 +3,9 @@
 One interpolated Kneser-Ney model of characters within words is learnt per
 language from all labelled texts. A text gets the language whose model gives
 the lowest cross-entropy per character. Its counts are gathered with Spark and
-kept in sorted arrays of hashed n-grams whose size is bounded by ``BUCKETS``,
-whatever the size of the corpus.
+kept in sorted arrays, one set for each language. They hold every n-gram that the
+language's texts have, so they grow with the corpus, though ever more slowly: words
+repeat their n-grams.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from paddock.llm.text import WordCache, blocks, kept_in_worker, segment_sums, ta
 
 ORDER = 4
 CODE_BITS = 15
-BUCKETS = 262_139  # a prime: n-grams of each order are hashed to their remainder
 DISCOUNT = 0.75
 CALIBRATION_SIGMAS = 4.0
 UNKNOWN = "und"
@@ -93,33 +93,30 @@ def gram_counts(docs: DataFrame, flush_words: int = 300_000) -> DataFrame:
 
 
 class LanguageModels:
-    """Per order, sorted hashed n-grams and contexts with their counts per language."""
+    """Per language and order, the sorted n-grams and contexts with their counts."""
 
     def __init__(self, langs: list[str], counts: pd.DataFrame):
-        self.name, self.langs, self.tables = uuid.uuid4().hex, langs, {}
-        lang_at = {lang: i for i, lang in enumerate(langs)}
-        for (order, kind), rows in counts.groupby(["ord", "kind"]):
-            keys, at = np.unique(rows["bucket"].to_numpy(), return_inverse=True)
-            total, types = (np.zeros((len(keys) + 1, len(langs))) for _ in range(2))
-            where = (at, rows["lang"].map(lang_at).to_numpy())
-            total[where], types[where] = rows["total"], rows["types"]
-            self.tables[order, kind] = (keys, total, types)
-        self.limits: np.ndarray | None = None
-
-    def rows(self, order: int, kind: str, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, total, types = self.tables[order, kind]
-        wanted = grams % BUCKETS
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        at = np.where(keys[at] == wanted, at, len(keys))  # the last row is zeros
-        return total[at], types[at]
+        self.name, self.langs, self.limits = uuid.uuid4().hex, langs, None
+        self.characters = counts.loc[(counts["ord"] == 1) & (counts["kind"] == "gram"), "key"].nunique()
+        self.tables = {of: tuple(rows[c].to_numpy() for c in ("key", "total", "types"))
+                       for of, rows in counts.sort_values("key").groupby(["lang", "ord", "kind"])}
+
+    def counts(self, order: int, kind: str, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Occurrences of each n-gram or context, and kinds of character after it, per language."""
+        found = np.zeros((2, len(wanted), len(self.langs)))
+        for i, lang in enumerate(self.langs):
+            keys, *values = self.tables[lang, order, kind]
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found[:, :, i] = np.where(keys[at] == wanted, [v[at] for v in values], 0)
+        return found[0], found[1]
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Natural log of each n-gram's last character given the others, per language."""
-        p = np.full((len(grams), len(self.langs)), 1 / (len(self.tables[1, "gram"][0]) + 1))
+        p = np.full((len(grams), len(self.langs)), 1 / (self.characters + 1))
         for order in range(1, ORDER + 1):
             part = grams & ((1 << order * CODE_BITS) - 1)
-            seen, _ = self.rows(order, "gram", part)
-            total, types = self.rows(order, "context", part >> CODE_BITS)
+            seen, _ = self.counts(order, "gram", part)
+            total, types = self.counts(order, "context", part >> CODE_BITS)
             known = total > 0
             total = np.where(known, total, 1)
             mixed = np.maximum(seen - DISCOUNT, 0) / total + DISCOUNT * types / total * p
@@ -142,11 +139,11 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
         if order < ORDER:  # lower orders count distinct preceding characters
             counted = (counted.groupBy("lang", F.col("gram").bitwiseAND((1 << order * CODE_BITS) - 1).alias("gram"))
                        .agg(F.count("*").alias("total")))
-        by_context = F.shiftright("gram", CODE_BITS)
-        for kind, key in (("gram", F.col("gram")), ("context", by_context)):
-            parts.append(counted.groupBy("lang", F.lit(order).alias("ord"), F.lit(kind).alias("kind"),
-                                         F.pmod(key, F.lit(BUCKETS)).alias("bucket"))
-                         .agg(F.sum("total").alias("total"), F.count("*").alias("types")))
+        parts.append(counted.select("lang", F.lit(order).alias("ord"), F.lit("gram").alias("kind"), F.col("gram").alias("key"),
+                                    "total", F.lit(1).cast("long").alias("types")))
+        parts.append(counted.groupBy("lang", F.lit(order).alias("ord"), F.lit("context").alias("kind"),
+                                     F.shiftright("gram", CODE_BITS).alias("key"))
+                     .agg(F.sum("total").alias("total"), F.count("*").alias("types")))
     tables = parts[0]
     for part in parts[1:]:
         tables = tables.unionByName(part)

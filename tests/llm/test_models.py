@@ -1,8 +1,13 @@
-"""Language and quality models: held-out accuracy on texts made for the tests."""
+"""Language and quality models: held-out accuracy on texts made for the tests, and plain-Python probabilities."""
 
+from collections import Counter
+from math import log
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.languages import identify, learn_languages
+from paddock.llm.languages import DISCOUNT, ORDER, identify, learn_languages
 from paddock.llm.quality import learn_quality, score_quality
 
 
@@ -22,6 +27,33 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sentence):
     assert sum(r["language"]["rejected"] for r in rows if r["wanted"] != "und") <= 3
 
 
+def plain_log_probability(texts, characters, word):
+    """Interpolated Kneser-Ney over the letters of ``word`` and its end, from counted strings."""
+    padded = [" " * (ORDER - 1) + w + "." for text in texts for w in text.split()]
+    counts = {ORDER: Counter(w[i:i + ORDER] for w in padded for i in range(len(w) - ORDER + 1))}
+    for order in range(ORDER - 1, 0, -1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def probability(gram):
+        if not gram:
+            return 1 / (characters + 1)
+        same = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        shorter, total = probability(gram[1:]), sum(same.values())
+        return (max(same.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * len(same) * shorter) / total if total else shorter
+
+    word = " " * (ORDER - 1) + word + "."
+    return sum(log(probability(word[i:i + ORDER])) for i in range(len(word) - ORDER + 1))
+
+
+def test_word_scores_equal_plain_kneser_ney(spark, sentence):
+    texts = {"one": [sentence(30, "abcde") for _ in range(4)], "two": [sentence(30, "cdefg") for _ in range(4)]}
+    models = learn_languages(spark.createDataFrame([(lang, t) for lang, ts in texts.items() for t in ts], "lang string, text string"))
+    words = ["abba", "c", "gag", "decade", "xyz", texts["one"][0].split()[0]]
+    characters = len({c for ts in texts.values() for t in ts for c in t if c != " "}) + 1
+    wanted = [[*(plain_log_probability(texts[lang], characters, w) for lang in models.langs), len(w) + 1] for w in words]
+    assert models.word_scores(words) == pytest.approx(np.array(wanted))
+
+
 def test_without_labelled_texts_no_language_is_known(spark):
     none = spark.createDataFrame([], "lang string, text string")
     row = identify(spark.createDataFrame([("words",)], "text string"), learn_languages(none)).first()
