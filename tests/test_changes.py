@@ -65,3 +65,9 @@ def test_upsert_audited_stamps_and_null_overwrite(spark):
         (1, None, "x", dt.date(2021, 1, 1), dt.date(2021, 2, 2)),
         (2, "b", "y", dt.date(2021, 1, 1), None),
         (3, "c", "z", dt.date(2021, 2, 2), None)])
+
+
+def test_blanked_columns_keep_every_row(spark):
+    rows = spark.createDataFrame([(1, "a", 5), (1, "b", None), (2, "a", 6), (None, "c", 7)], "id long, name string, n int")
+    ids = spark.createDataFrame([(1,), (1,), (9,), (None,)], "id long")
+    assert_same_rows(rows_of(changes.blank_columns(rows, ids, "id", ["name"])), [(1, None, 5), (1, None, None), (2, "a", 6), (None, "c", 7)])
