@@ -43,3 +43,14 @@ def spread_labels(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
         if (after == rows).all() and (reached == columns).all():
             return rows, columns
         rows, columns = after, reached
+
+
+def spread_links(row: np.ndarray, column: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``spread_labels``, from the places of the links alone."""
+    while True:
+        reached, after = columns.copy(), rows.copy()
+        np.minimum.at(reached, column, rows[row])
+        np.minimum.at(after, row, reached[column])
+        if (after == rows).all() and (reached == columns).all():
+            return rows, columns
+        rows, columns = after, reached

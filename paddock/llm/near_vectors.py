@@ -4,7 +4,9 @@ Vectors that point the same way are first merged. A bounded sample of vectors
 serves as pivots, and each vector lives in the cell of its nearest pivot. By
 the triangle inequality of angles, a vector can have a neighbour in another
 cell only if that cell's pivot is at most twice the joining angle farther than
-its own; it is copied there. Cells are then joined independently.
+its own; it is copied there. Cells are then joined independently. Where vectors
+point everywhere, nearly all cells are within reach, so there are no more cells
+than memory asks for: copies grow with their number.
 """
 
 from __future__ import annotations
@@ -16,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.components import connected_components, spread_labels
+from paddock.llm.components import connected_components, spread_links
 from paddock.llm.storage import stored
 from paddock.llm.text import table
 
-CELL_VECTORS = 5000
+CELL_VECTORS = 5000  # at least, on average
+CELLS = 32  # more only if a cell's vectors would not fit a task
+CHUNK_NUMBERS = 1 << 22  # components of the vectors that a task holds
 MOST_PIVOTS = 1024
-CHUNK = 2048
+TILE = 2048
 DOUBT = 1e-4  # single-precision products this near the limit are computed again in double
 
 
@@ -31,7 +35,11 @@ def matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def cells(vectors: DataFrame, pivots: np.ndarray, cosine: float) -> DataFrame:
-    """``cell, guest, node, copies, embedding``: each vector at home and where neighbours may be."""
+    """``cell, home, node, copies, embedding``: each vector at home and where neighbours may be.
+
+    Neighbours in two cells could meet in either, so only one of the two takes the
+    other's vectors. Copies leave in batches of the size of those that came.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
     reach = 2 * np.arccos(cosine) + 1e-6
 
@@ -44,49 +52,70 @@ def cells(vectors: DataFrame, pivots: np.ndarray, cosine: float) -> DataFrame:
             angle = np.arccos(np.clip(found @ shared.value.T, -1, 1))
             home = angle.argmin(axis=1)
             row, cell = np.nonzero(angle <= angle.min(axis=1)[:, None] + reach)
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cell.astype(np.int32)), pa.array(cell != home[row]),
-                 *(taken.column(c) for c in ("node", "copies", "embedding"))],
-                ["cell", "guest", "node", "copies", "embedding"])
+            sent = receives(cell, home[row])
+            row, cell = row[sent], cell[sent]
+            for start in range(0, len(row), len(batch)):
+                rows, to = row[start:start + len(batch)], cell[start:start + len(batch)]
+                taken = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(to.astype(np.int32)), pa.array(to == home[rows]),
+                     *(taken.column(c) for c in ("node", "copies", "embedding"))],
+                    ["cell", "home", "node", "copies", "embedding"])
 
     return vectors.select("node", "copies", "embedding").mapInArrow(
-        place, "cell int, guest boolean, node long, copies long, embedding array<double>")
-
-
-def join_cells(placed: DataFrame, cosine: float) -> DataFrame:
-    """For each vector at home, ``node, links``, and ``node, low`` pairs that keep its cell connected.
-
-    A cell's residents are dealt into chunks. Each chunk meets all members of
-    the cell, which stream past it, so a task holds one chunk and one batch.
+        place, "cell int, home boolean, node long, copies long, embedding array<double>")
+
+
+def receives(here, there):
+    """Whether ``here`` takes the vectors of ``there``: itself, and about half of all others."""
+    return (here == there) | ((here < there) ^ ((here + there) % 2 == 1))
+
+
+def linked_pairs(own: tuple, members: tuple, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of linked vectors of both sides, one tile of products at a time; within one side, each pair once."""
+    (_, _, vectors, single), (_, _, other_vectors, other_single) = own, members
+    for top in range(0, len(single), TILE):
+        for left in range(top if own is members else 0, len(other_single), TILE):
+            near = single[top:top + TILE] @ other_single[left:left + TILE].T
+            row, column = np.divmod(np.flatnonzero(near >= cosine - DOUBT), near.shape[1])
+            linked = near[row, column] >= cosine + DOUBT
+            row, column = row + top, column + left
+            doubtful = np.flatnonzero(~linked)
+            for some in np.array_split(doubtful, len(doubtful) // TILE + 1):
+                linked[some] = np.einsum("ij,ij->i", vectors[row[some]], other_vectors[column[some]]) >= cosine
+            if own is members:
+                linked &= row < column
+            if linked.any():
+                yield row[linked], column[linked]
+
+
+def join_cells(placed: DataFrame, cosine: float, most: int) -> DataFrame:
+    """``node, low, links``: how many rows a vector links with, and a vector that it is connected with.
+
+    A cell's residents are dealt into chunks of about ``most``. Each chunk meets the
+    other members of the cell, which stream past it, so a task holds one chunk and one
+    batch. A vector has a row for each tile in which it has links.
     """
-    counts = placed.where("NOT guest").groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("n"))
+    counts = placed.where("home").groupBy("cell").agg(F.ceil(F.count("*") / most).cast("int").alias("n"))
     dealt = placed.join(F.broadcast(counts), "cell").withColumn("own", F.when(
-        ~F.col("guest"), F.pmod(F.xxhash64("node"), F.col("n")).cast("int")))
-    dealt = dealt.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
-        "cell", "chunk", F.coalesce(F.col("own") != F.col("chunk"), F.lit(True)).alias("passing"),
-        "node", "copies", "embedding")
+        F.col("home"), F.pmod(F.xxhash64("node"), F.col("n")).cast("int")))
+    here, there = F.col("chunk"), F.col("own")
+    dealt = dealt.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).where(
+        there.isNull() | (here == there) | ((here < there) != ((here + there) % 2 == 1))).select(
+        "cell", "chunk", F.coalesce(there != here, F.lit(True)).alias("passing"), "node", "copies", "embedding")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, residents, links = None, [], None
-
-        def meet(own: tuple, members: tuple) -> pa.RecordBatch:
-            nodes, _, vectors, single = own
-            other, copies, other_vectors, other_single = members
-            near = single @ other_single.T
-            linked = near >= cosine
-            row, column = np.nonzero(np.abs(near - cosine) < DOUBT)
-            linked[row, column] = np.einsum("ij,ij->i", vectors[row], other_vectors[column]) >= cosine
-            linked |= nodes[:, None] == other
-            totals = linked @ copies.astype(float)
-            rows, columns = linked.sum(axis=1) > 0, linked.sum(axis=0) > 0
-            low_row, low_column = spread_labels(linked[np.ix_(rows, columns)], nodes[rows], other[columns])
-            node = np.concatenate([nodes, other[columns], nodes[rows]])
-            low = np.concatenate([nodes, low_column, low_row])
-            count = np.concatenate([totals.astype(np.int64), np.zeros(len(node) - len(nodes), np.int64)])
-            kept = (count > 0) | (node != low)
-            return pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(low[kept]), pa.array(count[kept])],
-                                              ["node", "low", "links"])
+        key, residents = None, []
+
+        def meet(own: tuple, members: tuple) -> Iterator[pa.RecordBatch]:
+            for row, column in linked_pairs(own, members, cosine):
+                (rows, row), (columns, column) = (np.unique(x, return_inverse=True) for x in (row, column))
+                nodes, copies, others, other_copies = own[0][rows], own[1][rows], members[0][columns], members[1][columns]
+                links = np.append(np.bincount(row, other_copies[column]), np.bincount(column, copies[row])).astype(np.int64)
+                low, other_low = spread_links(row, column, nodes, others)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(nodes, others)), pa.array(np.append(low, other_low)), pa.array(links)],
+                    ["node", "low", "links"])
 
         def read(batch: pa.RecordBatch) -> tuple:
             vectors = matrix(batch.column("embedding"))
@@ -101,18 +130,12 @@ def join_cells(placed: DataFrame, cosine: float) -> DataFrame:
             for start, end in zip([0, *edges], [*edges, len(batch)], strict=True):
                 part = read(batch.slice(start, end - start))
                 if (cell[start], chunk[start]) != key:
-                    key, residents, links = (cell[start], chunk[start]), [], None
+                    key, residents = (cell[start], chunk[start]), []
+                for own in residents:
+                    yield from meet(own, part)
                 if not passing[start]:  # residents come first; each batch of them also meets the earlier ones
-                    for earlier in residents:
-                        yield meet(earlier, part)
-                        yield meet(part, earlier)
-                    yield meet(part, part)
+                    yield from meet(part, part)
                     residents.append(part)
-                else:
-                    if len(residents) > 1:
-                        residents = [tuple(np.concatenate(x) for x in zip(*residents, strict=True))]
-                    for own in residents:
-                        yield meet(own, part)
 
     return (dealt.repartition("cell", "chunk").sortWithinPartitions("cell", "chunk", "passing")
             .mapInArrow(compare, "node long, low long, links long"))
@@ -138,19 +161,21 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
         .withColumn("node", F.monotonically_increasing_id()))
     count = alike.count()
-    wanted = min(MOST_PIVOTS, max(1, count // CELL_VECTORS))
+    chunk = max(1, CHUNK_NUMBERS // max(width, 1))
+    wanted = min(MOST_PIVOTS, max(1, min(count // CELL_VECTORS, CELLS), 2 * count // chunk))
     pivots = np.array([r[0] for r in alike.orderBy(F.xxhash64("embedding")).select("embedding").limit(wanted).collect()]
                       or [[1.0] * max(width, 1)])
     pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
-    found = stored(join_cells(cells(alike, pivots, cosine), cosine))
+    found = stored(join_cells(cells(alike, pivots, cosine), cosine, chunk))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")))
     placed = alike.join(links, "node", "left").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     lowest = placed.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    classes = placed.join(lowest, "component").select("embedding", "links", "component_id")
+    classes = placed.join(lowest, "component").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "component_id")
     return (rows.join(classes, "embedding", "left").select(
-        "vec_id", F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"),
+        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 

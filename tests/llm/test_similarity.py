@@ -68,6 +68,27 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, cell):
     assert near_duplicates(rows.limit(0)).collect() == []
 
 
+def test_few_copies_of_vectors_that_point_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 10)
+    placed = []
+    cells = near_vectors.cells
+    monkeypatch.setattr(near_vectors, "cells", lambda *args: placed.append(cells(*args)) or placed[-1])
+    vectors = np.random.default_rng(3).normal(size=(2000, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert near_duplicates(rows).count() == 2000
+    assert placed[0].count() <= 2000 * 20
+
+
+@pytest.mark.parametrize("numbers", [1 << 22, 8 * 700])
+def test_near_vectors_of_many_chunks_equal_brute_force(spark, monkeypatch, numbers):
+    monkeypatch.setattr(near_vectors, "CHUNK_NUMBERS", numbers, raising=False)
+    vectors = np.random.default_rng(5).normal(size=(5000, 8))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = dict(near_duplicates(rows).select("vec_id", "n_links").collect())
+    assert [got[i] for i in range(5000)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_components_of_long_paths(spark):
     path = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)]
     rows = connected_components(spark.createDataFrame(path, "a long, b long")).collect()
