@@ -1,5 +1,6 @@
 """Ratings, deciding races and standings movements against plain Python."""
 
+import time
 from collections import defaultdict
 from itertools import product
 
@@ -193,3 +194,17 @@ def test_chances_equal_those_over_all_endings(spark):
         assert row["expected_points"] == pytest.approx(np.mean([t[d] for t in totals]))
         assert row["title_chance"] == pytest.approx(np.mean([a == 0 for a in ahead]), abs=0.02)
         assert row["top_three_chance"] == pytest.approx(np.mean([a < 3 for a in ahead]), abs=0.02)
+
+
+def test_chances_of_long_seasons_cost_no_more_than_their_results(spark):
+    """A made-up season of 3,000 races, half of them to come: two drivers are level, a third always trails."""
+    calendar = spark.range(3000).selectExpr("id as race_id", "2001 as race_year")
+    results = spark.range(1500).selectExpr("id as race_id", "explode(array(id % 2, 2, id + 10)) as driver_id") \
+        .withColumn("points", F.when(F.col("driver_id") < 2, 10.0).when(F.col("driver_id") == 2, 1.0).otherwise(0.0))
+    began = time.monotonic()
+    rows = {r["driver_id"]: r for r in championship.chances(calendar, results).collect()}
+    assert time.monotonic() - began < 120
+    assert len(rows) == 1503 and rows[0]["title_chance"] + rows[1]["title_chance"] == pytest.approx(1, abs=0.03)
+    assert rows[0]["title_chance"] == pytest.approx(0.5, abs=0.03)
+    assert [rows[2][c] for c in ("points_now", "races_left", "title_chance", "top_three_chance")] == [1500, 1500, 0, 1]
+    assert {rows[d + 10]["top_three_chance"] for d in range(1500)} == {0}
