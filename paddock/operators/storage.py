@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,14 @@ from paddock.session import scratch_path
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # the folder that Spark gives rows without a partition value
 
 
+@lru_cache(maxsize=1)
+def _path_class(jvm):
+    """Hadoop's path class. Each part of its name is a call to the JVM, too many for every one of thousands of partitions."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = _path_class(spark.sparkContext._jvm)(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
@@ -51,7 +57,7 @@ def _folders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
     before, fs = _hadoop_path(spark, source)
-    if not fs.rename(before, _hadoop_path(spark, target)[0]):
+    if not fs.rename(before, _path_class(spark.sparkContext._jvm)(target)):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -156,8 +162,9 @@ class TableStore:
         try:
             before, fs = _hadoop_path(self.spark, f"{own}/before")
             fs.mkdirs(before)
+            stored = set(_folders(self.spark, parent))
             for name in names:
-                if path_exists(self.spark, f"{parent}/{name}"):
+                if name in stored:
                     _move(self.spark, f"{parent}/{name}", f"{own}/before/{name}")
             _move(self.spark, f"{own}/before", f"{own}/replaced")
         except BaseException:

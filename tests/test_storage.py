@@ -117,3 +117,17 @@ def test_other_partitions_keep_their_files(store, spark):
                              touched=spark.createDataFrame([(10,)], "part INT"))
     assert files(20) == kept and not files(10) and replaced
     assert [tuple(r) for r in store.read("t").where("part IS NULL").select("k", "v").collect()] == [(5, "n")]
+
+
+def test_replacing_more_partitions_looks_up_no_more_paths(store, spark, monkeypatch):
+    real, looked_up = storage.path_exists, []
+    monkeypatch.setattr(storage, "path_exists", lambda *args: looked_up.append(args) or real(*args))
+    counts = []
+    for parts in (2, 9):
+        rows = spark.range(parts).selectExpr("CAST(id AS INT) AS k", "CAST(id AS INT) AS part", "'x' AS v")
+        store.overwrite(rows, "t", "part")
+        looked_up.clear()
+        store.replace_partitions(rows, "t", "part")
+        counts.append(len(looked_up))
+        assert len(stored_rows(store)) == parts
+    assert counts[0] == counts[1]
