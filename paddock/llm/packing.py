@@ -49,7 +49,7 @@ class WordIds:
         special = [name[1:] for name in self.special_ids]
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.cache = WordCache(self.encode_words)
-        self.flat, self.used = np.zeros(1 << 16, np.int64), 0
+        self.flat, self.used = np.zeros(1 << 16, np.int32), 0
 
     def encode_words(self, words: list[str]) -> np.ndarray:
         """Where each word's ids start in ``flat``, and how many there are.
@@ -73,11 +73,11 @@ class WordIds:
             ends.append(len(ids))
         lengths, total = np.diff(np.array(ends, np.int64), prepend=0), len(ids)
         if self.used + total > len(self.flat):
-            self.flat = np.concatenate([self.flat[:self.used], np.zeros(self.used + 2 * total, np.int64)])
+            self.flat = np.concatenate([self.flat[:self.used], np.zeros(self.used // 2 + 2 * total, np.int32)])
         self.flat[self.used:self.used + total] = ids
         starts = self.used + np.cumsum(lengths) - lengths
         self.used += total
-        return np.stack([starts, lengths], axis=1)
+        return np.stack([starts, lengths], axis=1).astype(np.int32)
 
     def words(self, text: str) -> list[str]:
         """The words between white space; a special string is a word with a space before it."""
@@ -102,7 +102,7 @@ class WordIds:
             sizes.append(len(found))
         rows = self.cache.lookup(words)
         return (self.flat[ragged_positions(rows[:, 0], rows[:, 1])],
-                segment_sums(rows[:, 1], np.array(sizes)))
+                segment_sums(rows[:, 1].astype(np.int64), np.array(sizes)))
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
@@ -122,9 +122,9 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
         encoder = kept_in_worker(("packing", tokenizer_path), lambda: WordIds(spec.value))
         for batch in batches:
             at = 0
-            for run in blocks(batch.column("text").to_pylist()):
+            for run in blocks(text.as_py() for text in batch.column("text")):  # never all texts of a batch at once
                 ids, sizes = encoder.encode(run)
-                whole = np.insert(ids, np.cumsum(sizes), end_id).astype(np.int32)
+                whole = np.insert(ids, np.cumsum(sizes), end_id)
                 totals = sizes + 1
                 counts = -(-totals // capacity)
                 doc = np.repeat(np.arange(len(run)), counts)

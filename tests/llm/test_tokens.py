@@ -1,6 +1,8 @@
 """Token counts and packed pieces against the tokenizers library itself."""
 
+import gc
 import os
+import weakref
 import zlib
 
 import numpy as np
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 
 from paddock.llm.packing import difference, document_pieces, pack, pack_texts, windows_of
 from paddock.llm.storage import stored
+from paddock.llm.text import WordCache
 from paddock.llm.token_counts import token_count
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -66,3 +69,20 @@ def test_differencing_balances_and_adds_windows():
     assert np.bincount(difference(lengths, 2), lengths).tolist() in ([14, 16], [16, 14])
     window = windows_of(np.array([6, 6, 6]), 10)
     assert np.bincount(window).tolist() == [1, 1, 1]
+
+
+def test_a_forgotten_cache_leaves_memory_at_once():
+    class Word(str):
+        pass
+
+    cache = WordCache(lambda words: np.array([[len(w)] for w in words]), limit=1)
+    words = [Word("one"), Word("three")]
+    held = weakref.ref(words[0])
+    gc.disable()
+    try:
+        assert cache.lookup(words).tolist() == [[3], [5]]
+        words.clear()
+        assert cache.lookup(["four", "four"]).tolist() == [[4], [4]]
+        assert held() is None
+    finally:
+        gc.enable()
