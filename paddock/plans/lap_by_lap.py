@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paddock.plans.tables import RawFeeds, latest_values
 
 PAIR = ("race_id", "driver_id")
+LAPS_PER_TASK = 500_000  # whose fields are gathered by one task; a race is never split
 
 
 def gaps(laps: DataFrame) -> DataFrame:
@@ -34,19 +35,21 @@ def race_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps(latest_values(feeds, "lap_times", milliseconds=F.col("milliseconds")))
 
 
-def passes(laps: DataFrame, stops: DataFrame) -> DataFrame:
+def passes(laps: DataFrame, stops: DataFrame, tasks: int | None = None) -> DataFrame:
     """Passes made and suffered, from ``race_id, driver_id, lap, position`` and stops.
 
     A driver passes another on a lap that begins behind the other and ends ahead.
     If either stopped on that lap or the one before, it is a pit pass. Both need a
     position on both laps. Races without any stop are left out: their stops are
     unknown. Each lap's field is gathered into one array, as long as the grid, and
-    searched there, so no pairs of drivers become rows.
+    searched there, so no pairs of drivers become rows. Whole races are dealt out once, to
+    ``tasks`` if given, and all steps follow there; more tasks need less memory each.
     """
     stopped = stops.select(*PAIR, "lap").distinct().withColumn("stopped", F.lit(True))
     known = laps.join(stops.select("race_id").distinct(), "race_id", "left_semi").join(stopped, [*PAIR, "lap"], "left")
     own = Window.partitionBy(*PAIR).orderBy("lap")
-    moves = known.select(*PAIR, "lap", F.col("position").alias("now"), F.max("position").over(own.rangeBetween(-1, -1)).alias("was"),
+    dealt = known.repartition(tasks, "race_id") if tasks else known.repartition("race_id")
+    moves = dealt.select(*PAIR, "lap", F.col("position").alias("now"), F.max("position").over(own.rangeBetween(-1, -1)).alias("was"),
                          F.coalesce(F.max("stopped").over(own.rangeBetween(-1, 0)), F.lit(False)).alias("pitted"))
     placed = F.when(F.col("was").isNotNull() & F.col("now").isNotNull(), F.struct("was", "now", "pitted"))
     fields = moves.groupBy("race_id", "lap").agg(
@@ -69,4 +72,4 @@ def on_track_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passes that each driver made and suffered in each race, on the track and through stops."""
     feeds = RawFeeds.from_parquet_folder(spark, tables_dir)
     return passes(latest_values(feeds, "lap_times", position=F.col("position")),
-                  latest_values(feeds, "pit_stops", lap=F.col("lap")))
+                  latest_values(feeds, "pit_stops", lap=F.col("lap")), 1 + feeds["lap_times"].count() // LAPS_PER_TASK)

@@ -74,3 +74,12 @@ def test_passes_on_the_track_and_through_stops(spark):
     kind = "race_id long, driver_id long, lap int"
     found = rows_of(lap_by_lap.passes(spark.createDataFrame(laps, f"{kind}, position int"), spark.createDataFrame([(1, 1, 3)], kind)))
     assert sorted(found) == [(1, 1, 0, 1, 0, 1), (1, 2, 1, 0, 0, 0), (1, 3, 0, 0, 1, 0), (1, 4, 0, 0, 0, 0)]
+
+
+def test_races_are_dealt_out_once_for_passes(spark):
+    kind = "race_id long, driver_id long, lap int"
+    laps = spark.createDataFrame([(race, driver, lap, (driver + lap) % 2 + 1) for race in range(40) for driver in (1, 2) for lap in (1, 2)],
+                                 f"{kind}, position int")
+    found = lap_by_lap.passes(laps, spark.createDataFrame([(race, 1, 9) for race in range(40)], kind), 5)
+    assert found.rdd.getNumPartitions() == 5
+    assert sorted(rows_of(found)) == [(race, driver, int(driver == 2), int(driver == 1), 0, 0) for race in range(40) for driver in (1, 2)]
