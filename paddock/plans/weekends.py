@@ -48,31 +48,43 @@ def _calendar(feeds: RawFeeds, file_date: str | None) -> DataFrame:
     return races.groupBy(F.col("raceId").alias("race_id")).agg(F.max("year").alias("race_year"))
 
 
-def touched_seasons(feeds: RawFeeds, file_date: str, before: str | None) -> DataFrame:
-    """Seasons whose facts or calendar a batch changed: those of the races that it has
-    facts of, and those that a race joined or left since the batch ``before``."""
+def changed_races(feeds: RawFeeds, file_date: str, before: str | None) -> DataFrame:
+    """``race_id, race_year, old_year`` of the races whose facts or season a batch changed: those
+    that it has facts of, and those that joined, left or moved since the batch ``before``."""
     new, old = _calendar(feeds, file_date), _calendar(feeds, before).withColumnRenamed("race_year", "old_year")
     years = new.join(old, "race_id", "full")
     named = reduce(DataFrame.unionByName, [
         feeds[f].where(F.col("file_date") == F.lit(file_date)).select(F.col("raceId").alias("race_id")).distinct() for f in FACT_FEEDS])
-    changed = years.join(named.distinct(), "race_id", "left_semi").unionByName(
-        years.where(~F.col("race_year").eqNullSafe(F.col("old_year"))))
-    return changed.select(F.explode(F.array("race_year", "old_year")).alias("race_year")).where("race_year IS NOT NULL").distinct()
+    return years.join(named.distinct(), "race_id", "left_semi").unionByName(
+        years.where(~F.col("race_year").eqNullSafe(F.col("old_year")))).distinct()
+
+
+def _seasons(races: DataFrame) -> DataFrame:
+    return races.select(F.explode(F.array("race_year", "old_year")).alias("race_year")).where("race_year IS NOT NULL").distinct()
+
+
+def touched_seasons(feeds: RawFeeds, file_date: str, before: str | None) -> DataFrame:
+    """Seasons that a batch changed: those that its changed races belong to or have left."""
+    return _seasons(changed_races(feeds, file_date, before))
 
 
 def refresh_weekends(spark: SparkSession, table: str, feeds: RawFeeds, file_date: str, before: str | None) -> None:
     """Replace the seasons of ``table`` that a batch touched; all others keep their files.
 
     ``before`` is the batch that the table holds already, None for an empty table.
-    Only the facts of the touched seasons' races are read.
+    Only the facts of changed races are read; the other races of those seasons
+    keep the rows that are stored.
     """
-    seasons = touched_seasons(feeds, file_date, before).checkpoint()
-    races = _calendar(feeds, file_date).join(seasons, "race_year", "left_semi")
+    changed = changed_races(feeds, file_date, before).checkpoint()
+    seasons, races = _seasons(changed), changed.where("race_year IS NOT NULL").select("race_id", "race_year")
     wanted = races.select(F.col("race_id").alias("raceId"))
     facts = RawFeeds({feed: (lambda f=feed: feeds[f].where(F.col("file_date") <= F.lit(file_date))
                              .join(wanted, "raceId", "left_semi")) for feed in FACT_FEEDS})
-    rows = weekends(facts).join(races, "race_id").hint("rebalance", "race_year")
-    catalog.drop_partitions_append(spark, table, rows, "race_year", seasons)
+    rows = weekends(facts).join(races, "race_id")
+    if before is not None:
+        kept = spark.table(table).join(seasons, "race_year", "left_semi").join(changed, "race_id", "left_anti")
+        rows = rows.unionByName(kept.checkpoint())  # read before its files are dropped
+    catalog.drop_partitions_append(spark, table, rows.hint("rebalance", "race_year"), "race_year", seasons)
 
 
 def race_weekends(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,21 @@ def test_only_touched_seasons_are_rewritten(spark, sf_small, workdir, monkeypatc
     assert max(t for s, t in files.items() if s not in changed) < min(files[s] for s in changed if s in files)
 
 
+def test_only_changed_races_are_computed_again(spark, sf_small, monkeypatch):
+    feeds, whole_rows, read = RawFeeds.from_parquet_folder(spark, sf_small), weekends.weekends, []
+
+    def noted(facts):
+        read.append({r[0] for f in weekends.FACT_FEEDS for r in facts[f].select("raceId").distinct().collect()})
+        return whole_rows(facts)
+
+    monkeypatch.setattr(weekends, "weekends", noted)
+    found = weekends.race_weekends(spark, sf_small)
+    assert len(read) == 3
+    assert read[2] <= {r["race_id"] for r in weekends.changed_races(feeds, "2021-04-18", "2021-03-28").collect()}
+    assert len(read[2]) < len(read[0])
+    assert_same_rows(rows_of(found), list(wide_rows(Feeds(sf_small))))
+
+
 def test_stints(spark, folder):
     feeds = Feeds(folder)
     stops = {pair: {s["lap"] for s in own} for pair, own in grouped(feeds.stops(), *PAIR).items()}
