@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DUPLICATE_KEY_ERROR = "conflicting rows share one key"
@@ -69,15 +69,24 @@ def keep_last_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
                          ).select(*df.columns)
 
 
-def upsert_all(target: DataFrame | None, source: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_all(target: DataFrame | None, source: DataFrame, keys: list[str], within: str | None = None) -> DataFrame:
     """Replace matched rows, insert new ones and keep the rest.
 
     ``source`` must hold one row per key (see :func:`unique_by_key`). Keys
     compare with plain equality, so a NULL key never matches and is
     inserted. A missing target is created from the source.
+
+    With ``within``, a column that is the same for all rows of a key, each row is
+    shuffled once, and all rows of one value of it end up in one task.
     """
     if target is None:
         return source
+    if within:
+        rows = target.withColumn("_new", F.lit(False)).unionByName(
+            source.select(*target.columns).withColumn("_new", F.lit(True))).repartition(within)
+        matched = F.max("_new").over(Window.partitionBy(within, *keys))
+        return (rows.withColumn("_matched", matched)
+                .where(F.col("_new") | ~F.col("_matched") | _any_null(keys)).select(*target.columns))
     kept = target.join(source.select(*keys), on=keys, how="left_anti")
     return kept.unionByName(source.select(*target.columns), allowMissingColumns=False)
 

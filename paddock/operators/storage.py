@@ -61,8 +61,8 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
-    return df.hint("rebalance", partition_by)
+def _balanced(df: DataFrame, partition_by: str, gathered: bool = False) -> DataFrame:
+    return df if gathered else df.hint("rebalance", partition_by)
 
 
 class TableStore:
@@ -131,18 +131,19 @@ class TableStore:
                 found = found.unionByName(rows(away))
         return found
 
-    def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
+    def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None, gathered: bool = False) -> None:
         """Replace the table's whole content (creating it when absent).
 
         A partitioned write is rebalanced by the partition column first: each
         partition folder gets few, large files instead of one per task, and
         adaptive execution splits a partition value too big for one task (a
-        season holding a large share of all rows) across several.
+        season holding a large share of all rows) across several. Rows that are
+        ``gathered``, those of one partition value in one task, are written as they are.
         """
         own = f"{self.root}/.replacing-{table}-{uuid.uuid4().hex[:12]}"
         writer = df.write
         if partition_by:
-            writer = _balanced(df, partition_by).write.partitionBy(partition_by)
+            writer = _balanced(df, partition_by, gathered).write.partitionBy(partition_by)
         try:
             writer.parquet(f"{own}/next/{table}")
             self._write_schema(df, f"{own}/next/{table}")
@@ -198,18 +199,18 @@ class TableStore:
         return self.spark.read.parquet(where), where
 
     def replace_partitions(self, next_rows: DataFrame, table: str, partition_by: str,
-                           touched: DataFrame | None = None) -> None:
+                           touched: DataFrame | None = None, gathered: bool = False) -> None:
         """Replace the partitions named in ``touched`` (default: those present
         in ``next_rows``) with ``next_rows``; other partitions keep their files.
         Creates the table when absent. ``next_rows`` may read the table itself.
-        Partition values are numbers.
+        Partition values are numbers. For ``gathered``, see :meth:`overwrite`.
         """
         if not self.exists(table):
-            self.overwrite(next_rows, table, partition_by)
+            self.overwrite(next_rows, table, partition_by, gathered)
             return
         own = f"{self.root}/.changing-{table}-{uuid.uuid4().hex[:12]}"
         try:
-            _balanced(next_rows, partition_by).write.partitionBy(partition_by).parquet(f"{own}/next")
+            _balanced(next_rows, partition_by, gathered).write.partitionBy(partition_by).parquet(f"{own}/next")
             names = set(_folders(self.spark, f"{own}/next"))
             if touched is not None:
                 names |= {f"{partition_by}={NULL_PARTITION if r[0] is None else r[0]}"
@@ -225,21 +226,22 @@ class TableStore:
         self.overwrite(next_state, table, partition_by)
 
     def upsert(self, source: DataFrame, table: str, keys: list[str], partition_by: str,
-               computed: bool = False) -> None:
+               computed: bool = False, gathered: bool = False) -> None:
         """Keyed upsert restricted to the partitions the source touches.
 
         Matched rows are replaced, new keys inserted, every other row stays.
         Correct as long as a key never moves between partitions. The source is
         computed once and staged, unless it is ``computed`` already; the names of its
-        partitions then limit the scan of the stored table to their folders.
+        partitions then limit the scan of the stored table to their folders. For a
+        ``gathered`` source, see :meth:`overwrite`.
         """
         if not self.exists(table):
-            self.overwrite(source, table, partition_by)
+            self.overwrite(source, table, partition_by, gathered)
             return
         staged, where = (source, None) if computed else self._stage(source)
         try:
             target = self.read_partitions(table, staged, partition_by)
-            self.replace_partitions(upsert_all(target, staged, keys), table, partition_by)
+            self.replace_partitions(upsert_all(target, staged, keys, partition_by), table, partition_by, gathered=True)
         finally:
             if where:
                 remove_own_folder(self.spark, where)

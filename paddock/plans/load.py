@@ -64,15 +64,28 @@ class Warehouse:
         return out
 
 
+def stamped_rows(feed: str, raw: DataFrame, file_date: str, data_source: str,
+                 clock: _dt.datetime | None = None) -> DataFrame:
+    """One batch's raw rows, cleaned and stamped as they are stored.
+
+    Where only rows of one race can conflict, they are dealt out by storage
+    partition first: cleaning them and writing them then needs no further shuffle.
+    """
+    spec = PROCESSED[feed]
+    if spec.by_race:
+        dealt = raw.withColumn(RACE_BLOCK, race_block(F.col("raceId"))).repartition(RACE_BLOCK)
+        rows = shape_batch(feed, dealt, (RACE_BLOCK,))
+    else:
+        rows = shape_batch(feed, raw)
+        if spec.partition_by == RACE_BLOCK:
+            rows = rows.withColumn(RACE_BLOCK, race_block(F.col("race_id")))
+    return add_ingestion_time(add_lineage(rows, data_source, file_date), clock)
+
+
 def processed_rows(spark: SparkSession, raw_root: str, feed: str, file_date: str,
                    data_source: str, clock: _dt.datetime | None = None) -> DataFrame:
     """One batch of one feed, read, cleaned and stamped as it is stored."""
-    spec = PROCESSED[feed]
-    rows = shape_batch(feed, read_feed(spark, raw_root, file_date, feed))
-    rows = add_ingestion_time(add_lineage(rows, data_source, file_date), clock)
-    if spec.partition_by == RACE_BLOCK:
-        rows = rows.withColumn(RACE_BLOCK, race_block(F.col("race_id")))
-    return rows
+    return stamped_rows(feed, read_feed(spark, raw_root, file_date, feed), file_date, data_source, clock)
 
 
 def load_feed(wh: Warehouse, raw_root: str, feed: str, file_date: str, data_source: str,
@@ -90,7 +103,7 @@ def load_feed(wh: Warehouse, raw_root: str, feed: str, file_date: str, data_sour
     if spec.write == "overwrite":
         wh.processed.overwrite(rows, feed, spec.partition_by)
     else:
-        wh.processed.upsert(rows, feed, spec.store_key, RACE_BLOCK)
+        wh.processed.upsert(rows, feed, spec.store_key, RACE_BLOCK, gathered=spec.by_race)
 
 
 def ingest_batch(wh: Warehouse, raw_root: str, file_date: str, data_source: str,

@@ -38,6 +38,15 @@ def test_upsert_all_replaces_inserts_and_keeps(spark):
                                     (None, "nk", 0), (None, "nk2", 0)])
 
 
+def test_upsert_within_a_column_shuffles_rows_once(spark):
+    target = spark.createDataFrame([(1, "old", 1), (2, "keep", 2), (2, "keep", 2), (None, "nk", 0), (4, "np", None)], SCHEMA)
+    source = spark.createDataFrame([(1, "new", 1), (3, "ins", 3), (None, "nk2", 0), (4, "np2", None)], SCHEMA)
+    out = changes.upsert_all(target, source, ["k"], within="n")
+    assert_same_rows(rows_of(out), [(1, "new", 1), (2, "keep", 2), (2, "keep", 2), (3, "ins", 3),
+                                    (None, "nk", 0), (None, "nk2", 0), (4, "np2", None)])
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_insert_missing_keeps_newer_values(spark):
     target = spark.createDataFrame([(1, "now", 1)], SCHEMA)
     source = spark.createDataFrame([(1, "then", 0), (2, "gone", 0)], SCHEMA)
