@@ -20,10 +20,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import add_ingestion_time, add_lineage
 from paddock.plans import load
 from paddock.plans.laps import lap_summary
-from paddock.plans.tables import PROCESSED, RACE_BLOCK, race_block, shape_batch
+from paddock.plans.tables import PROCESSED, RACE_BLOCK, race_block
 from paddock.sources.feeds import FEEDS
 
 DATE_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -52,15 +51,6 @@ def _arrival_dates(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select("file_date").distinct().orderBy("file_date").collect()]
 
 
-def _stamped(feed: str, raw: DataFrame, file_date: str, data_source: str,
-             clock: _dt.datetime | None) -> DataFrame:
-    rows = shape_batch(feed, raw)
-    rows = add_ingestion_time(add_lineage(rows, data_source, file_date), clock)
-    if PROCESSED[feed].partition_by == RACE_BLOCK:
-        rows = rows.withColumn(RACE_BLOCK, race_block(F.col("race_id")))
-    return rows
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
@@ -70,9 +60,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def _each_arrival(apply_one):
     def handler(batch: DataFrame, epoch_id: int) -> None:
+        dates = _arrival_dates(batch)
+        if len(dates) == 1:  # reading the files again costs less than keeping all their rows
+            apply_one(batch.drop("file_date"), dates[0])
+            return
         batch.persist()
         try:
-            for file_date in _arrival_dates(batch):
+            for file_date in dates:
                 apply_one(batch.filter(F.col("file_date") == F.lit(file_date)).drop("file_date"),
                           file_date)
         finally:
@@ -87,8 +81,8 @@ def stream_feed_upserts(wh: load.Warehouse, landing_root: str, feed: str, checkp
     spec = PROCESSED[feed]
 
     def apply_one(raw: DataFrame, file_date: str) -> None:
-        rows = _stamped(feed, raw, file_date, data_source, clock)
-        wh.processed.upsert(rows, feed, spec.store_key, RACE_BLOCK)
+        rows = load.stamped_rows(feed, raw, file_date, data_source, clock)
+        wh.processed.upsert(rows, feed, spec.store_key, RACE_BLOCK, gathered=spec.by_race)
 
     _run(feed_stream(wh.spark, landing_root, feed), _each_arrival(apply_one), checkpoint)
     return wh.processed.read(feed)
@@ -105,8 +99,8 @@ def stream_race_progress(wh: load.Warehouse, landing_root: str, checkpoint: str,
     spec = PROCESSED["lap_times"]
 
     def apply_one(raw: DataFrame, file_date: str) -> None:
-        rows = _stamped("lap_times", raw, file_date, data_source, clock)
-        wh.processed.upsert(rows, "lap_times", spec.store_key, RACE_BLOCK)
+        rows = load.stamped_rows("lap_times", raw, file_date, data_source, clock)
+        wh.processed.upsert(rows, "lap_times", spec.store_key, RACE_BLOCK, gathered=spec.by_race)
         touched = rows.select("race_id", "driver_id").distinct()
         laps = wh.processed.read("lap_times").join(touched, ["race_id", "driver_id"], "left_semi")
         figures = lap_summary(laps).withColumn(RACE_BLOCK, race_block(F.col("race_id")))
@@ -130,7 +124,7 @@ def stream_season_standings(wh: load.Warehouse, landing_root: str, checkpoint: s
     def apply_one(raw: DataFrame, file_date: str) -> None:
         for feed in ("circuits", "races", "constructors", "drivers"):
             load.load_feed(wh, landing_root, feed, file_date, data_source, clock)
-        rows = _stamped("results", raw, file_date, data_source, clock)
+        rows = load.stamped_rows("results", raw, file_date, data_source, clock)
         wh.processed.upsert(rows, "results", spec.store_key, RACE_BLOCK)
         load.refresh_standings(wh, load.update_race_results(wh, load.loaded_batch(wh, file_date), file_date, clock))
 

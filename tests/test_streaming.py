@@ -4,9 +4,11 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrame
 
 from championship import A, B, C, RESULTS, write_batch
 from helpers import assert_same_rows, rows_of
+from paddock.operators.storage import TableStore
 from paddock.plans import derive, load
 from paddock.plans.tables import PROCESSED, RawFeeds, fact_state
 from paddock.streaming import loaders
@@ -53,6 +55,19 @@ def test_standings_stream_applies_late_correction(spark, raw_root, tmp_path):
     assert_same_rows(rows_of(out, cols), rows_of(expected, cols))
 
 
+def test_laps_are_shuffled_once_and_not_kept_in_memory(spark, raw_root, tmp_path, monkeypatch):
+    plans, kept = [], []
+    monkeypatch.setattr(TableStore, "upsert", lambda store, rows, *args, **named: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()))
+    monkeypatch.setattr(DataFrame, "persist", lambda rows, *args: kept.append(rows) or rows)
+    wh = load.Warehouse(spark, str(tmp_path / "wh"))
+    wh.processed.overwrite(load.processed_rows(spark, raw_root, "lap_times", A, "test"), "lap_times")
+    arrive(raw_root, str(tmp_path / "landing"), A)
+    loaders.stream_feed_upserts(wh, str(tmp_path / "landing"), "lap_times", str(tmp_path / "ckpt"), "test")
+    load.load_feed(wh, raw_root, "lap_times", A, "test")
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1] and not kept
+
+
 def test_lap_progress_stream(spark, raw_root, tmp_path):
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     wh = load.Warehouse(spark, str(tmp_path / "wh"))
