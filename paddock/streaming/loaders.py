@@ -94,17 +94,20 @@ def stream_race_progress(wh: load.Warehouse, landing_root: str, checkpoint: str,
 
     Each arrival is upserted into the lap table (a resent lap replaces its
     earlier value); the figures of the (race, driver) pairs it touched are
-    then recomputed from the stored laps and upserted into ``race_progress``.
+    then recomputed from the stored laps of their partitions and upserted into
+    ``race_progress``.
     """
     spec = PROCESSED["lap_times"]
 
     def apply_one(raw: DataFrame, file_date: str) -> None:
         rows = load.stamped_rows("lap_times", raw, file_date, data_source, clock)
         wh.processed.upsert(rows, "lap_times", spec.store_key, RACE_BLOCK, gathered=spec.by_race)
-        touched = rows.select("race_id", "driver_id").distinct()
-        laps = wh.processed.read("lap_times").join(touched, ["race_id", "driver_id"], "left_semi")
-        figures = lap_summary(laps).withColumn(RACE_BLOCK, race_block(F.col("race_id")))
-        wh.presentation.upsert(figures, "race_progress", ["race_id", "driver_id"], RACE_BLOCK)
+        stored = wh.processed.read("lap_times")
+        touched = stored.where(F.col("file_date") == F.lit(file_date)).select(RACE_BLOCK, "race_id", "driver_id").distinct()
+        laps = wh.processed.read_partitions("lap_times", touched, RACE_BLOCK)
+        figures = lap_summary(laps).join(touched, ["race_id", "driver_id"], "left_semi")
+        wh.presentation.upsert(figures.withColumn(RACE_BLOCK, race_block(F.col("race_id"))), "race_progress",
+                               ["race_id", "driver_id"], RACE_BLOCK)
 
     _run(feed_stream(wh.spark, landing_root, "lap_times"), _each_arrival(apply_one), checkpoint)
     return wh.presentation.read("race_progress").drop(RACE_BLOCK)
